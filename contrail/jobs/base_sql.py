@@ -61,20 +61,25 @@ ANALYSIS_HUB_CLEAN = hub_only(
 FROM ({COMPLETED})"""
 )
 
-# Daily weather parsed from the scraped rows.
-WEATHER_DAILY = """SELECT Year,
-  CASE lower(regexp_extract(DateText, '^[^,]*,\\s*([A-Za-z]+)', 1))
+# The scraped day label parsed into month, day and weekday numbers.
+_MONTH = """CASE lower(regexp_extract(DateText, '^[^,]*,\\s*([A-Za-z]+)', 1))
     WHEN 'jan' THEN 1 WHEN 'feb' THEN 2 WHEN 'mar' THEN 3 WHEN 'apr' THEN 4
     WHEN 'may' THEN 5 WHEN 'jun' THEN 6 WHEN 'jul' THEN 7 WHEN 'aug' THEN 8
-    WHEN 'sep' THEN 9 WHEN 'oct' THEN 10 WHEN 'nov' THEN 11 WHEN 'dec' THEN 12 END AS Month,
-  TRY_CAST(NULLIF(regexp_extract(DateText, '^[^,]*,\\s*[A-Za-z]*\\s*([0-9]+)\\s*$', 1), '') AS INTEGER)
-    AS DayOfMonth,
-  CASE lower(regexp_extract(DateText, '^\\s*([A-Za-z]+)\\s*,', 1))
+    WHEN 'sep' THEN 9 WHEN 'oct' THEN 10 WHEN 'nov' THEN 11 WHEN 'dec' THEN 12 END"""
+_DAY = """TRY_CAST(NULLIF(regexp_extract(DateText, '^[^,]*,\\s*[A-Za-z]*\\s*([0-9]+)\\s*$', 1), '') AS INTEGER)"""
+_WEEKDAY = """CASE lower(regexp_extract(DateText, '^\\s*([A-Za-z]+)\\s*,', 1))
     WHEN 'mon' THEN 1 WHEN 'tue' THEN 2 WHEN 'wed' THEN 3 WHEN 'thu' THEN 4
-    WHEN 'fri' THEN 5 WHEN 'sat' THEN 6 WHEN 'sun' THEN 7 END AS DayOfWeek,
-  AirportCode, Weather
+    WHEN 'fri' THEN 5 WHEN 'sat' THEN 6 WHEN 'sun' THEN 7 END"""
+
+# Scraped rows with the parsed date parts added.
+WEATHER_PARSED = f"""SELECT idx, Year, DateText, AirportCode, Weather,
+  {_MONTH} AS Month, {_DAY} AS DayOfMonth, {_WEEKDAY} AS DayOfWeek
 FROM weather_raw"""
 
+# Daily weather parsed from the scraped rows.
+WEATHER_DAILY = f"""SELECT Year, Month, DayOfMonth, DayOfWeek, AirportCode, Weather
+FROM ({WEATHER_PARSED})"""
+
 # One row per condition listed for an airport-day, pieces untrimmed.
 WEATHER_TOKENS = f"""SELECT Year, Month, DayOfMonth, AirportCode, unnest(string_split(Weather, ',')) AS Weather
 FROM ({WEATHER_DAILY}) WHERE Weather IS NOT NULL"""
