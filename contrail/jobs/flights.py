@@ -162,3 +162,42 @@ DEDUPLICATE_FLIGHTS_SQL = "SELECT *, count(*) AS copies FROM flights GROUP BY AL
 def flight_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-column null, NA, unreadable and out-of-range counts of the landed flights."""
     return quality.flight_quality_report(read_flights(spark, tables_dir))
+
+
+def _quality_branch(i: int, c: str) -> str:
+    from contrail.schemas import CAUSES, CLOCK_COLUMNS, FLIGHT_TEXT_COLUMNS, LANDED_TEXT_NUMBER_COLUMNS
+
+    text = c in FLIGHT_TEXT_COLUMNS or c in LANDED_TEXT_NUMBER_COLUMNS
+    numeric = c not in FLIGHT_TEXT_COLUMNS
+    na = f"count(*) FILTER (WHERE {c} = 'NA')" if text else "0"
+    bad = (f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} <> 'NA' "
+           f"AND NOT regexp_full_match({c}, '[+-]?[0-9]+'))") if numeric and text else "0"
+    value = (f"(CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS INTEGER) END)"
+             if text else c)
+    if c == "Month":
+        rule = f"{value} < 1 OR {value} > 12"
+    elif c == "DayofMonth":
+        rule = f"{value} < 1 OR {value} > 31"
+    elif c == "DayOfWeek":
+        rule = f"{value} < 1 OR {value} > 7"
+    elif c in CLOCK_COLUMNS:
+        rule = f"{value} < 0 OR {value} > 2400 OR {value} % 100 > 59"
+    elif c in ("Cancelled", "Diverted"):
+        rule = f"{value} NOT IN (0, 1)"
+    elif c in ("ActualElapsedTime", "CRSElapsedTime", "AirTime", "TaxiIn", "TaxiOut", "Distance") + CAUSES:
+        rule = f"{value} < 0"
+    else:
+        rule = None
+    oor = f"count(*) FILTER (WHERE {value} IS NOT NULL AND ({rule}))" if numeric and rule else "0"
+    return (f"SELECT '{c}' AS column, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+            f"CAST({na} AS BIGINT) AS na, CAST({bad} AS BIGINT) AS bad_number, "
+            f"CAST({oor} AS BIGINT) AS out_of_range FROM flights")
+
+
+def _quality_sql() -> str:
+    from contrail.schemas import FLIGHT_COLUMNS
+
+    return "\nUNION ALL\n".join(_quality_branch(i, c) for i, c in enumerate(FLIGHT_COLUMNS))
+
+
+FLIGHT_QUALITY_REPORT_SQL = _quality_sql()

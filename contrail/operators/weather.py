@@ -229,3 +229,89 @@ def weather_coverage_report(raw: DataFrame) -> DataFrame:
         (F.col("listed") - F.col("distinct_rows")).cast("bigint").alias("repeated_rows"),
         "weekday_mismatch",
     )
+
+
+# Stored daily weather: one row per airport-day with the priority of its
+# source, so that merging the same input again changes nothing.
+DAILY_TABLE_COLUMNS = ("AirportCode", "Year", "Month", "DayOfMonth", "DayOfWeek", "Weather",
+                       "source", "fetched_at", "seq")
+
+
+def raw_daily_candidates(raw: DataFrame) -> DataFrame:
+    """Scraped rows as merge candidates: source ``raw``, ranked by ``idx``."""
+    text = F.col("DateText")
+    return raw.select(
+        "AirportCode", F.col("Year").cast("int").alias("Year"),
+        date_text_month(text).alias("Month"), date_text_day(text).alias("DayOfMonth"),
+        date_text_weekday(text).alias("DayOfWeek"), "Weather",
+        F.lit("raw").alias("source"), F.lit(None).cast("timestamp").alias("fetched_at"),
+        F.col("idx").cast("bigint").alias("seq"),
+    )
+
+
+def page_daily_candidates(page_rows: DataFrame) -> DataFrame:
+    """Rows extracted from pages (with ``fetched_at`` and ``pos``) as merge
+    candidates: source ``page``, ranked by fetch time, then page position."""
+    text = F.col("DateText")
+    return page_rows.select(
+        "AirportCode", F.col("Year").cast("int").alias("Year"),
+        date_text_month(text).alias("Month"), date_text_day(text).alias("DayOfMonth"),
+        date_text_weekday(text).alias("DayOfWeek"), "Weather",
+        F.lit("page").alias("source"), F.col("fetched_at"),
+        F.col("pos").cast("bigint").alias("seq"),
+    )
+
+
+def merge_daily_weather(candidates: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """One row per (AirportCode, Year, Month, DayOfMonth), newer data winning.
+
+    Page rows beat scraped rows, a later fetch beats an earlier one, and then
+    the larger ``seq`` (scraper row index or page position) wins. Rows without
+    a month or day are left out. The winner of each key is picked with one
+    ``max_by`` aggregate, which combines partially per partition, so a key
+    repeated many times never gathers its rows in one place.
+    """
+    rows = candidates.select(*DAILY_TABLE_COLUMNS)
+    if current is not None:
+        rows = current.select(*DAILY_TABLE_COLUMNS).unionByName(rows)
+    rows = rows.where(F.col("Month").isNotNull() & F.col("DayOfMonth").isNotNull())
+    priority = F.struct(
+        F.when(F.col("source") == "page", 1).otherwise(0),
+        F.coalesce(F.col("fetched_at"), F.lit(0).cast("timestamp")),
+        F.col("seq"),
+        F.col("Weather"),
+        F.col("DayOfWeek"),
+    )
+    winner = F.max_by(F.struct("DayOfWeek", "Weather", "source", "fetched_at", "seq"), priority)
+    keys = ["AirportCode", "Year", "Month", "DayOfMonth"]
+    return rows.groupBy(*keys).agg(winner.alias("w")).select(
+        *keys, "w.DayOfWeek", "w.Weather", "w.source", "w.fetched_at", "w.seq"
+    )
+
+
+def enrich_with_weather(completed: DataFrame, daily: DataFrame) -> DataFrame:
+    """Completed flights with the day's weather at both ends; none dropped.
+
+    Two left joins on date and airport against one-row-per-airport-day weather,
+    so each flight row stays exactly once.
+    """
+    def side(prefix: str) -> DataFrame:
+        return daily.select(
+            F.col("AirportCode").alias(f"{prefix}_airport"), F.col("Year").alias(f"{prefix}_year"),
+            F.col("Month").alias(f"{prefix}_month"), F.col("DayOfMonth").alias(f"{prefix}_day"),
+            F.col("Weather").alias(f"{prefix}_weather"),
+        )
+
+    o, d = side("origin"), side("dest")
+    base = completed.select(
+        "Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum", "Origin", "Dest",
+        "CRSDepTime", "DepDelay", "ArrDelay", "WeatherDelay",
+    )
+
+    def cond(df: DataFrame, w: DataFrame, prefix: str, airport: str):
+        return ((df["Year"] == w[f"{prefix}_year"]) & (df["Month"] == w[f"{prefix}_month"])
+                & (df["DayofMonth"] == w[f"{prefix}_day"]) & (df[airport] == w[f"{prefix}_airport"]))
+
+    with_origin = base.join(o, cond(base, o, "origin", "Origin"), "left")
+    both = with_origin.join(d, cond(with_origin, d, "dest", "Dest"), "left")
+    return both.select(*base.columns, "origin_weather", "dest_weather")

@@ -50,3 +50,7 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, sql):
     tables_dir = request.getfixturevalue(which)
     assert_matches_sql(job(spark, tables_dir), tables_dir, sql)
+
+
+def test_quality_report_matches_sql(spark, odd_dir):
+    assert_matches_sql(fj.flight_quality_report(spark, odd_dir), odd_dir, fj.FLIGHT_QUALITY_REPORT_SQL)
