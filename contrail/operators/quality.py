@@ -41,29 +41,40 @@ def _out_of_range(c: str, value: Column) -> Column:
 def flight_quality_report(df: DataFrame) -> DataFrame:
     """Per column: ``rows, nulls, na, bad_number, out_of_range``.
 
-    All 29 x 4 counts come from a single aggregation pass (one output row),
-    which is then turned into one row per column.
+    Each text number is matched against the whole-number pattern once, in a
+    projection ahead of the aggregate; all 29 x 4 counts then come from a
+    single aggregation pass (one output row), turned into one row per column.
     """
     fields = {f.name: f.dataType for f in df.schema.fields}
-    numeric_cols = [c for c in FLIGHT_COLUMNS if c not in ("UniqueCarrier", "TailNum", "Origin",
-                                                          "Dest", "CancellationCode")]
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    text_cols = {"UniqueCarrier", "TailNum", "Origin", "Dest", "CancellationCode"}
+    prepared = []
     for i, c in enumerate(FLIGHT_COLUMNS):
         col = F.col(c)
         is_text = isinstance(fields[c], T.StringType)
+        prepared.append(col.alias(f"c{i}"))
+        if c not in text_cols:
+            if is_text:
+                prepared.append(is_whole_number(col).alias(f"w{i}"))
+            prepared.append(whole_int(col, fields[c]).alias(f"v{i}"))
+    rows = df.select(*prepared)
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for i, c in enumerate(FLIGHT_COLUMNS):
+        col = F.col(f"c{i}")
+        is_text = isinstance(fields[c], T.StringType)
+        zero = F.lit(0).cast("bigint")
         aggs.append(F.count_if(col.isNull()).alias(f"n{i}"))
-        aggs.append((F.count_if(col == "NA") if is_text else F.lit(0).cast("bigint")).alias(f"a{i}"))
-        if c in numeric_cols and is_text:
-            bad = col.isNotNull() & (col != "NA") & ~is_whole_number(col)
+        aggs.append((F.count_if(col == "NA") if is_text else zero).alias(f"a{i}"))
+        if c not in text_cols and is_text:
+            bad = col.isNotNull() & (col != "NA") & ~F.col(f"w{i}")
             aggs.append(F.count_if(bad).alias(f"b{i}"))
         else:
-            aggs.append(F.lit(0).cast("bigint").alias(f"b{i}"))
-        if c in numeric_cols:
-            value = whole_int(col, fields[c])
+            aggs.append(zero.alias(f"b{i}"))
+        if c not in text_cols:
+            value = F.col(f"v{i}")
             aggs.append(F.count_if(value.isNotNull() & _out_of_range(c, value)).alias(f"o{i}"))
         else:
-            aggs.append(F.lit(0).cast("bigint").alias(f"o{i}"))
-    totals = df.agg(*aggs)
+            aggs.append(zero.alias(f"o{i}"))
+    totals = rows.agg(*aggs)
     per_column = F.explode(
         F.array(
             *[
