@@ -44,6 +44,15 @@ def fill_delay_causes(df: DataFrame) -> DataFrame:
     )
 
 
+def cast_numeric(df: DataFrame, cols: tuple[str, ...] = CAUSES + (
+        "ActualElapsedTime", "ArrDelay", "DepDelay", "ArrTime")) -> DataFrame:
+    """Read the named columns as ints: whole-number text stays, anything else is NULL."""
+    from contrail.functions.numbers import whole_int
+
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    return df.withColumns({c: whole_int(F.col(c), fields[c]) for c in cols})
+
+
 def mask_zero_causes(df: DataFrame) -> DataFrame:
     """Zero cause minutes become NULL, so that means skip flights without that cause."""
     return df.withColumns({c: F.nullif(F.col(c), F.lit(0)) for c in CAUSES})

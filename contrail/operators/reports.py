@@ -190,3 +190,20 @@ def route_delay_matrix(cleaned: DataFrame, n: int = 10) -> DataFrame:
                 *[f"to_{k}" for k in range(1, n + 1)])
         .orderBy("origin_rank")
     )
+
+
+def join_summaries(left: DataFrame, right: DataFrame, key: str | list[str]) -> DataFrame:
+    """Join two summaries on their group key, keeping a single key column."""
+    return left.join(right, key, "inner")
+
+
+def order_report(df: DataFrame, by: str, descending: bool = False) -> DataFrame:
+    """Sort a report on one measure, breaking ties by the remaining text keys."""
+    keys = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string" and f.name != by]
+    first = F.desc_nulls_last(by) if descending else F.asc(by)
+    return df.orderBy(first, *keys)
+
+
+def first_rows(df: DataFrame, order_by: list[str], n: int = 20) -> DataFrame:
+    """The first ``n`` rows in a stated order (a repeatable preview)."""
+    return df.orderBy(*order_by).limit(n)

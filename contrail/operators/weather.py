@@ -25,6 +25,12 @@ def name_weather_columns(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed({k: v for k, v in renames.items() if k in df.columns})
 
 
+def strip_text(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Strip white space, line breaks and no-break spaces around scraped cells."""
+    edge = r"^[\s\u00a0]+|[\s\u00a0]+$"
+    return df.withColumns({c: F.regexp_replace(F.col(c), edge, "") for c in cols})
+
+
 def clean_weather_daily(raw: DataFrame) -> DataFrame:
     """Typed daily weather: the label ``Www, Mmm d`` split into numbers.
 

@@ -135,3 +135,20 @@ def read_flight_years(spark: SparkSession, path: str, years: Iterable[int]) -> D
 def landed_schema():
     """Declared schema of the landed flight records, for streaming sources."""
     return LANDED_FLIGHT_SCHEMA
+
+
+def read_flight_year_files(spark: SparkSession, template: str, years: Iterable[int]) -> DataFrame:
+    """One multi-path scan over yearly flight CSV files.
+
+    ``template`` names a file with a ``{year}`` placeholder, for example
+    ``"/landing/{year}.csv"``. Every file is matched to the layout by header
+    name, so files whose columns come in another order still line up.
+    """
+    return read_flights_csv(spark, [template.format(year=int(y)) for y in sorted(set(years))])
+
+
+def union_years(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack yearly flight frames by column name, keeping repeated rows."""
+    from functools import reduce
+
+    return reduce(DataFrame.unionByName, list(frames))

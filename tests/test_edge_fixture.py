@@ -123,3 +123,27 @@ def test_airport_traffic_totals(flights):
     done = cleaning.completed_flights(flights)
     t = hubs.airport_traffic(done).agg(F.sum("origin_cnt"), F.sum("dest_cnt")).first()
     assert t[0] == t[1] == 6
+
+
+def test_trim_option_and_strip_text(spark):
+    daily = spark.createDataFrame(
+        [(2008, 1, 5, 6, "ATL", "Rain, Fog, Mist,")],
+        "Year int, Month int, DayOfMonth int, DayOfWeek int, AirportCode string, Weather string",
+    )
+    raw = [r["Weather"] for r in weather.weather_tokens(daily).collect()]
+    assert raw == ["Rain", " Fog", " Mist", ""]
+    trimmed = [r["Weather"] for r in weather.weather_tokens(daily, trim=True).collect()]
+    assert trimmed == ["Rain", "Fog", "Mist", ""]
+    cells = spark.createDataFrame([("\n\t Light Rain  \n",)], "c string")
+    assert weather.strip_text(cells, ["c"]).first()["c"] == "Light Rain"
+
+
+def test_report_helpers(flights):
+    done = cleaning.clean_analysis_flights(flights)
+    counts = done.groupBy("Origin").count()
+    means = reports.route_elapsed_delay(done).groupBy("Origin").agg(F.avg("ETDM").alias("m"))
+    joined = reports.join_summaries(counts, means, "Origin")
+    assert joined.columns == ["Origin", "count", "m"] and joined.count() == 2
+    ordered_rows = reports.order_report(counts, "count", descending=True).collect()
+    assert [r["Origin"] for r in ordered_rows] == ["ATL", "DTW"]
+    assert reports.first_rows(done, ["FlightNum"], 2).count() == 2
