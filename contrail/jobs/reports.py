@@ -220,6 +220,16 @@ SELECT o.hub AS Origin, o.rk AS origin_rank,
 FROM r o LEFT JOIN m ON m.Origin = o.hub GROUP BY o.hub, o.rk ORDER BY o.rk"""
 
 
+def delay_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed flights and mean delays per scheduled departure hour."""
+    return reports.delay_by_hour(_completed(spark, tables_dir))
+
+
+DELAY_BY_HOUR_SQL = f"""SELECT CAST(CRSDepTime // 100 AS INTEGER) AS hour, count(*) AS flights,
+  avg(ArrDelay) AS avg_arrdelay, avg(DepDelay) AS avg_depdelay
+FROM ({COMPLETED}) GROUP BY CAST(CRSDepTime // 100 AS INTEGER)"""
+
+
 def route_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of arrival delay per route."""
     from contrail.operators.approx import route_delay_quantiles as quantiles

@@ -207,3 +207,17 @@ def order_report(df: DataFrame, by: str, descending: bool = False) -> DataFrame:
 def first_rows(df: DataFrame, order_by: list[str], n: int = 20) -> DataFrame:
     """The first ``n`` rows in a stated order (a repeatable preview)."""
     return df.orderBy(*order_by).limit(n)
+
+
+def delay_by_hour(completed: DataFrame) -> DataFrame:
+    """Completed flights and mean delays per scheduled departure hour.
+
+    The hour is ``CRSDepTime div 100`` of the HHMM clock (a 2400 departure
+    counts as hour 24), the hourly refinement of the four time-of-day bands.
+    """
+    hour = (F.col("CRSDepTime") / 100).cast("int")
+    return completed.groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.avg("ArrDelay").alias("avg_arrdelay"),
+        F.avg("DepDelay").alias("avg_depdelay"),
+    )

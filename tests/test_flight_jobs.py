@@ -26,6 +26,7 @@ CASES = [
     (rj.delay_by_month, rj.DELAY_BY_MONTH_SQL),
     (rj.delay_by_weekday, rj.DELAY_BY_WEEKDAY_SQL),
     (rj.delay_by_carrier, rj.DELAY_BY_CARRIER_SQL),
+    (rj.delay_by_hour, rj.DELAY_BY_HOUR_SQL),
     (rj.origin_arrival_stats, rj.ORIGIN_ARRIVAL_STATS_SQL),
     (rj.dest_departure_stats, rj.DEST_DEPARTURE_STATS_SQL),
     (rj.cause_means, rj.CAUSE_MEANS_SQL),
