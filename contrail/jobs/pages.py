@@ -93,27 +93,40 @@ def upsert_into(spark: SparkSession, path: str, candidates: DataFrame, exists: b
     store_daily_weather(weather.merge_daily_weather(candidates, current), path)
 
 
-def upsert_weather_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the stored daily weather table from the scraped rows, merge the
-    fresh page rows into it, and return the table."""
+def build_daily_weather_table(spark: SparkSession, tables_dir: str) -> str:
+    """Store the daily weather table (scraped rows, then fresh page rows merged
+    in) under the shared folder and return its path."""
     raw, page = _candidates(spark, tables_dir)
     path = f"{run_dir(spark, 'weather_daily_table')}/table"
     upsert_into(spark, path, raw, exists=False)
     upsert_into(spark, path, page, exists=True)
+    return path
+
+
+def upsert_weather_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the stored daily weather table from the scraped rows, merge the
+    fresh page rows into it, and return the table."""
+    path = build_daily_weather_table(spark, tables_dir)
     return spark.read.parquet(path).select(
         "AirportCode", "Year", "Month", "DayOfMonth", "DayOfWeek", "Weather", "source"
     )
 
 
 def flight_weather_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every completed flight with the merged daily weather at both ends."""
-    raw, page = _candidates(spark, tables_dir)
-    daily = weather.merge_daily_weather(raw.unionByName(page))
+    """Every completed flight with the stored daily weather at both ends.
+
+    The weather is read back from the stored table, so Spark sizes it from its
+    files: it is broadcast while small (one airport-day per row) and joined
+    with a shuffle otherwise; the flights are never collected or shuffled for
+    a small weather table.
+    """
+    daily = spark.read.parquet(build_daily_weather_table(spark, tables_dir))
     completed = cleaning.completed_flights(read_typed_flights(spark, tables_dir))
     return weather.enrich_with_weather(completed, daily)
 
 
 __all__ = [
+    "build_daily_weather_table",
     "combine_weather_files",
     "extract_weather_pages",
     "flight_weather_enriched",

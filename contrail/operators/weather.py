@@ -170,7 +170,8 @@ def band_report(matched: DataFrame, value: str, name: str, clock: str = "CRSDepT
         .groupBy("band").agg(F.avg("v").alias(name))
     )
     bands = matched.sparkSession.range(4).select(F.col("id").cast("int").alias("band"))
-    return bands.join(sums, "band", "left").select("band", name).orderBy("band")
+    # ``sums`` has at most one row per band (four), so broadcasting it is bounded.
+    return bands.join(F.broadcast(sums), "band", "left").select("band", name).orderBy("band")
 
 
 def weather_conflicts(daily: DataFrame) -> DataFrame:

@@ -14,14 +14,21 @@ batches on the executors, never on the driver.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The parser below runs in Python workers. Serialise this module's functions
+# by value, so workers need only pandas and the standard library, not this
+# package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 REPORT_ID = "Report-Content"
 TABLE_CHILD_POSITION = 18
 TABLE_CLASS = "flex_center"
