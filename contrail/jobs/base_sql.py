@@ -1,4 +1,4 @@
-"""SQL building blocks shared by the reference statements of the jobs.
+"""SQL building blocks shared by the SQL statements that accompany the jobs.
 
 The statements use plain SQL that runs on an embedded engine over the stored
 tables registered as views under their own names.

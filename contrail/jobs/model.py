@@ -142,6 +142,7 @@ def train_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reference_origin_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original set-up: predict the origin index from flight facts."""
+    """Predict the origin airport index from flight facts, with the index itself
+    among the features, and report split sizes and hold-out metrics."""
     return _train_and_report(spark, tables_dir, "Origin2", ml.ORIGIN_FEATURES, "origin_model")
 

@@ -1,7 +1,7 @@
 """Delay regression with Spark ML: encode, assemble, split, fit, score, evaluate.
 
-Category indexes are fitted on all model rows before the split, as the
-original set-up does. Fitting aggregates on the executors (``treeAggregate``
+Category indexes are fitted on all model rows before the split, so both sets
+share one encoding. Fitting aggregates on the executors (``treeAggregate``
 of gradients); only the fitted coefficients reach the driver.
 """
 
@@ -28,8 +28,8 @@ DELAY_FEATURES = (
     "Origin2", "Dest2", "UniqueCarrier2",
 )
 
-# The original set-up: every numeric model column but the clock times, with the
-# origin index as the label (and also as a feature).
+# Origin-index set-up: every numeric model column but the clock times; the
+# origin index is the label and also one of the features.
 ORIGIN_FEATURES = (
     "Year", "Month", "DayofMonth", "DayOfWeek", "CRSDepTime", "CRSArrTime",
     "ActualElapsedTime", "CRSElapsedTime", "ArrDelay", "DepDelay", "Cancelled", "Diverted",
