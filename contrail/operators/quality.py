@@ -38,30 +38,25 @@ def _out_of_range(c: str, value: Column) -> Column:
     return F.lit(False)
 
 
-def flight_quality_report(df: DataFrame) -> DataFrame:
-    """Per column: ``rows, nulls, na, bad_number, out_of_range``.
-
-    Each text number is matched against the whole-number pattern once, in a
-    projection ahead of the aggregate; all 29 x 4 counts then come from a
-    single aggregation pass (one output row), turned into one row per column.
-    """
+def _column_counts(df: DataFrame, columns: list[tuple[int, str]]) -> DataFrame:
+    """``column, rows, nulls, na, bad_number, out_of_range`` for some columns,
+    from one aggregation pass that reads only those columns."""
     fields = {f.name: f.dataType for f in df.schema.fields}
     text_cols = {"UniqueCarrier", "TailNum", "Origin", "Dest", "CancellationCode"}
     prepared = []
-    for i, c in enumerate(FLIGHT_COLUMNS):
+    for i, c in columns:
         col = F.col(c)
-        is_text = isinstance(fields[c], T.StringType)
         prepared.append(col.alias(f"c{i}"))
         if c not in text_cols:
-            if is_text:
+            if isinstance(fields[c], T.StringType):
                 prepared.append(is_whole_number(col).alias(f"w{i}"))
             prepared.append(whole_int(col, fields[c]).alias(f"v{i}"))
     rows = df.select(*prepared)
+    zero = F.lit(0).cast("bigint")
     aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, c in enumerate(FLIGHT_COLUMNS):
+    for i, c in columns:
         col = F.col(f"c{i}")
         is_text = isinstance(fields[c], T.StringType)
-        zero = F.lit(0).cast("bigint")
         aggs.append(F.count_if(col.isNull()).alias(f"n{i}"))
         aggs.append((F.count_if(col == "NA") if is_text else zero).alias(f"a{i}"))
         if c not in text_cols and is_text:
@@ -74,20 +69,29 @@ def flight_quality_report(df: DataFrame) -> DataFrame:
             aggs.append(F.count_if(value.isNotNull() & _out_of_range(c, value)).alias(f"o{i}"))
         else:
             aggs.append(zero.alias(f"o{i}"))
-    totals = rows.agg(*aggs)
-    per_column = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column"),
-                    F.col("rows").alias("rows"),
-                    F.col(f"n{i}").alias("nulls"),
-                    F.col(f"a{i}").alias("na"),
-                    F.col(f"b{i}").alias("bad_number"),
-                    F.col(f"o{i}").alias("out_of_range"),
-                )
-                for i, c in enumerate(FLIGHT_COLUMNS)
-            ]
+    per_column = F.explode(F.array(*[
+        F.struct(
+            F.lit(c).alias("column"), F.col("rows").alias("rows"), F.col(f"n{i}").alias("nulls"),
+            F.col(f"a{i}").alias("na"), F.col(f"b{i}").alias("bad_number"),
+            F.col(f"o{i}").alias("out_of_range"),
         )
-    ).alias("r")
-    return totals.select(per_column).select("r.*")
+        for i, c in columns
+    ])).alias("r")
+    return rows.agg(*aggs).select(per_column).select("r.*")
+
+
+def flight_quality_report(df: DataFrame, columns_per_pass: int = 15) -> DataFrame:
+    """Per column: ``rows, nulls, na, bad_number, out_of_range``.
+
+    Columns are profiled in groups; each group is one aggregation pass that
+    reads only its own columns (so the groups together read each column once)
+    and stays under Spark's whole-stage code generation field limit. Each
+    text number is matched against the whole-number pattern once.
+    """
+    indexed = list(enumerate(FLIGHT_COLUMNS))
+    groups = [indexed[k:k + columns_per_pass] for k in range(0, len(indexed), columns_per_pass)]
+    parts = [_column_counts(df, g) for g in groups]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
