@@ -143,3 +143,29 @@ def test_combined_csv_round_trip(spark, scratch):
     back = read_weather_combined(spark, path)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
     assert back.where(F.col("Weather") == " Fog").count() == 1
+
+
+def test_enrichment_keeps_every_completed_flight(spark, odd_dir):
+    from contrail.jobs.flights import completed_flights
+
+    enriched = pj.flight_weather_enriched(spark, odd_dir)
+    daily = pj.upsert_weather_daily(spark, odd_dir).toPandas()
+    assert not daily.duplicated(["AirportCode", "Year", "Month", "DayOfMonth"]).any()
+    lookup = {(r.AirportCode, r.Year, r.Month, r.DayOfMonth): r.Weather for r in daily.itertuples()}
+    got = enriched.toPandas()
+    assert len(got) == completed_flights(spark, odd_dir).count()
+    for r in got.itertuples():
+        assert r.origin_weather == lookup.get((r.Origin, r.Year, r.Month, r.DayofMonth))
+        assert r.dest_weather == lookup.get((r.Dest, r.Year, r.Month, r.DayofMonth))
+
+
+def test_combined_rows_are_the_inputs(spark, odd_dir):
+    combined = pj.combine_weather_files(spark, odd_dir)
+    raw = spark.read.parquet(os.path.join(odd_dir, "weather_raw.parquet")).select(
+        "Year", "DateText", "AirportCode", "Weather")
+    pages = spark.read.parquet(os.path.join(odd_dir, "weather_pages.parquet"))
+    stations = spark.read.parquet(os.path.join(odd_dir, "stations.parquet"))
+    extracted = pg.extract_weather_pages(pages, stations)
+    both = raw.unionByName(extracted)
+    assert combined.count() == both.count()
+    assert combined.exceptAll(both).count() == 0 and both.exceptAll(combined).count() == 0
