@@ -26,6 +26,7 @@ def approx_top_origins(completed: DataFrame, n: int = 10, max_items_tracked: int
     items = sketch.select(F.explode("top").alias("t")).select(
         F.col("t.item").alias("Origin"), F.col("t.count").cast("bigint").alias("approx_cnt")
     )
+    # The window runs over the sketch's few candidates (4n rows at most).
     order = Window.orderBy(F.desc("approx_cnt"), F.asc("Origin"))
     ranked = items.select(F.row_number().over(order).cast("int").alias("rank"), "Origin", "approx_cnt")
     return ranked.where(F.col("rank") <= n)
