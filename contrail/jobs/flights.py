@@ -8,11 +8,17 @@ from contrail.jobs.base_sql import (
     ANALYSIS_CLEAN,
     ANALYSIS_HUB_CLEAN,
     COMPLETED,
-    HUBS,
     TYPED_FLIGHTS,
     hub_only,
 )
 from contrail.operators import cleaning, hubs, quality
+from contrail.schemas import (
+    CAUSES,
+    CLOCK_COLUMNS,
+    FLIGHT_COLUMNS,
+    FLIGHT_TEXT_COLUMNS,
+    LANDED_TEXT_NUMBER_COLUMNS,
+)
 from contrail.sources.flights import read_flights, read_typed_flights
 
 
@@ -165,8 +171,6 @@ def flight_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _quality_branch(i: int, c: str) -> str:
-    from contrail.schemas import CAUSES, CLOCK_COLUMNS, FLIGHT_TEXT_COLUMNS, LANDED_TEXT_NUMBER_COLUMNS
-
     text = c in FLIGHT_TEXT_COLUMNS or c in LANDED_TEXT_NUMBER_COLUMNS
     numeric = c not in FLIGHT_TEXT_COLUMNS
     na = f"count(*) FILTER (WHERE {c} = 'NA')" if text else "0"
@@ -195,8 +199,6 @@ def _quality_branch(i: int, c: str) -> str:
 
 
 def _quality_sql() -> str:
-    from contrail.schemas import FLIGHT_COLUMNS
-
     return "\nUNION ALL\n".join(_quality_branch(i, c) for i, c in enumerate(FLIGHT_COLUMNS))
 
 

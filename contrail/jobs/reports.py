@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.jobs.base_sql import ANALYSIS_CLEAN, ANALYSIS_HUB_CLEAN, COMPLETED, TYPED_FLIGHTS, hub_only
-from contrail.operators import cleaning, reports
+from contrail.operators import approx, cleaning, reports
 from contrail.sources.flights import read_typed_flights
 
 
@@ -232,14 +232,10 @@ FROM ({COMPLETED}) GROUP BY CAST(CRSDepTime // 100 AS INTEGER)"""
 
 def route_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of arrival delay per route."""
-    from contrail.operators.approx import route_delay_quantiles as quantiles
-
-    return quantiles(_completed(spark, tables_dir))
+    return approx.route_delay_quantiles(_completed(spark, tables_dir))
 
 
 def approx_top_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-pass estimate of the ten busiest departure airports."""
-    from contrail.operators.approx import approx_top_origins as estimate
-
-    return estimate(_completed(spark, tables_dir), 10)
+    return approx.approx_top_origins(_completed(spark, tables_dir), 10)
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.clock import hhmm_difference
+from contrail.functions.flags import is_completed
+from contrail.functions.numbers import whole_int
 from contrail.operators.hubs import hub_network
 from contrail.schemas import CAUSES
 
@@ -22,13 +24,12 @@ UNUSED_COLUMNS: tuple[str, ...] = (
 
 def completed_flights(df: DataFrame) -> DataFrame:
     """Flights that were neither cancelled nor diverted; a NULL flag drops the row."""
-    return df.where((F.col("Cancelled") == 0) & (F.col("Diverted") == 0))
+    return df.where(is_completed())
 
 
 def cancelled_or_diverted(df: DataFrame) -> DataFrame:
     """The complement of :func:`completed_flights` (including NULL flags)."""
-    done = (F.col("Cancelled") == 0) & (F.col("Diverted") == 0)
-    return df.where(~F.coalesce(done, F.lit(False)))
+    return df.where(~F.coalesce(is_completed(), F.lit(False)))
 
 
 def fill_delay_causes(df: DataFrame) -> DataFrame:
@@ -36,8 +37,6 @@ def fill_delay_causes(df: DataFrame) -> DataFrame:
 
     Cause columns are typed first, so ``NA`` or any unreadable text is 0 too.
     """
-    from contrail.functions.numbers import whole_int
-
     fields = {f.name: f.dataType for f in df.schema.fields}
     return df.withColumns(
         {c: F.coalesce(whole_int(F.col(c), fields[c]), F.lit(0)) for c in CAUSES}
@@ -47,8 +46,6 @@ def fill_delay_causes(df: DataFrame) -> DataFrame:
 def cast_numeric(df: DataFrame, cols: tuple[str, ...] = CAUSES + (
         "ActualElapsedTime", "ArrDelay", "DepDelay", "ArrTime")) -> DataFrame:
     """Read the named columns as ints: whole-number text stays, anything else is NULL."""
-    from contrail.functions.numbers import whole_int
-
     fields = {f.name: f.dataType for f in df.schema.fields}
     return df.withColumns({c: whole_int(F.col(c), fields[c]) for c in cols})
 

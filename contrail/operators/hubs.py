@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.functions.flags import is_completed
+
 
 def _busiest(df: DataFrame, side: str, count_name: str, n: int) -> DataFrame:
     counts = df.groupBy(side).agg(F.count(F.lit(1)).alias(count_name))
@@ -63,9 +65,7 @@ def hub_network(df: DataFrame, n: int = 10, hubs: DataFrame | None = None) -> Da
     in their original order.
     """
     if hubs is None:
-        from contrail.operators.cleaning import completed_flights
-
-        hubs = hub_airports(completed_flights(df), n)
+        hubs = hub_airports(df.where(is_completed()), n)
     small = F.broadcast(hubs.select("hub"))
     out = df.join(small, df["Origin"] == small["hub"], "left_semi")
     return out.join(small, out["Dest"] == small["hub"], "left_semi")

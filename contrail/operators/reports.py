@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.functions.flags import is_completed
 from contrail.operators.hubs import top_origins
 from contrail.schemas import CAUSES
 
@@ -143,7 +144,7 @@ def airport_daily_delays(flights: DataFrame) -> DataFrame:
     ``flights`` counts rows, ``cancelled`` and ``diverted`` the flagged ones;
     the mean delays cover completed rows only.
     """
-    done = (F.col("Cancelled") == 0) & (F.col("Diverted") == 0)
+    done = is_completed()
     return flights.groupBy("Origin", "Year", "Month", "DayofMonth").agg(
         F.count(F.lit(1)).alias("flights"),
         F.count_if(F.col("Cancelled") == 1).alias("cancelled"),

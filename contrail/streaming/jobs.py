@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from contrail.functions.clock import hhmm_difference
+from contrail.functions.flags import is_completed
 from contrail.operators import cleaning
+from contrail.operators.weather import join_origin_weather
 from contrail.sources.flights import read_flight_table
 from contrail.streaming.sinks import read_running_aggregate, start_append, start_running_aggregate
 
@@ -54,7 +56,7 @@ def read_route_delay(spark: SparkSession, path: str) -> DataFrame:
 def start_airport_daily(typed_stream: DataFrame, path: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Running daily operations totals per departure airport."""
-    done = (F.col("Cancelled") == 0) & (F.col("Diverted") == 0)
+    done = is_completed()
     dep = F.when(done, F.col("DepDelay"))
     arr = F.when(done, F.col("ArrDelay"))
     measures = [
@@ -84,8 +86,6 @@ def start_origin_weather_impact(typed_stream: DataFrame, tokens: DataFrame, path
     A stream-static inner join against the stored condition tokens; the token
     side is re-read for each batch, so tokens stored later are picked up.
     """
-    from contrail.operators.weather import join_origin_weather
-
     cleaned = cleaning.clean_analysis_flights(typed_stream)
     matched = join_origin_weather(cleaned, tokens)
     measures = [
