@@ -83,3 +83,21 @@ def test_fit_and_predict_are_consistent(spark, small_dir):
     pred = mj.predict_delays(spark, small_dir)
     assert pred.columns == ["label", "prediction"]
     assert pred.where(F.col("prediction").isNull()).count() == 0
+
+
+def test_origin_index_model_holds_out_well(spark, small_dir):
+    report = mj.reference_origin_model(spark, small_dir).first()
+    inputs = mj.prepare(spark, small_dir, "Origin2", ml.ORIGIN_FEATURES)
+    assert report["train_rows"] + report["test_rows"] == inputs.rows.count()
+    # The label is also a feature, so the hold-out fit is close to exact.
+    assert report["r2"] > 0.9
+    assert report["mae"] <= report["rmse"]
+
+
+def test_decoded_codes_equal_the_indexed_codes(spark, odd_dir):
+    indexed = mj.index_categories(spark, odd_dir)
+    decoded = mj.decode_origin_index(spark, odd_dir)
+    assert decoded.select("Origin_res").distinct().count() == decoded.count()
+    pairs = indexed.join(decoded, "Origin2")
+    assert pairs.count() == indexed.count()
+    assert pairs.where(F.col("Origin") != F.col("Origin_res")).count() == 0
