@@ -26,14 +26,16 @@ def prepare(spark: SparkSession, tables_dir: str, label: str = "ArrDelay",
             features: tuple[str, ...] = ml.DELAY_FEATURES) -> ModelInputs:
     """Clean, index (fitted on all rows) and select the model rows.
 
-    The model rows are checkpointed to the shared folder, so the random split
-    and every later pass see the same partitions even after a lost executor.
+    The cleaned flights are checkpointed to the shared folder once: the index
+    fit and the model rows both read that copy, so the raw records are parsed
+    once, and the random split and every later pass see the same partitions
+    even after a lost executor.
     """
     ensure_checkpoint_dir(spark)
-    cleaned = cleaning.clean_model_flights(read_typed_flights(spark, tables_dir))
+    cleaned = cleaning.clean_model_flights(read_typed_flights(spark, tables_dir)).checkpoint(eager=True)
     indexer = ml.fit_category_indexer(cleaned)
     indexed = indexer.transform(cleaned)
-    rows = ml.model_rows(indexed, label, features).checkpoint(eager=True)
+    rows = ml.model_rows(indexed, label, features)
     return ModelInputs(indexer, indexed, rows, label, features)
 
 
