@@ -169,3 +169,35 @@ def test_combined_rows_are_the_inputs(spark, odd_dir):
     both = raw.unionByName(extracted)
     assert combined.count() == both.count()
     assert combined.exceptAll(both).count() == 0 and both.exceptAll(combined).count() == 0
+
+
+def _regex_rows(html):
+    """Brute-force reading of the stored layout: linked rows of the table in
+    the ``wrap`` section, which holds the daily table in these pages."""
+    import re
+
+    start = html.find('<div class="wrap">')
+    seg = html[start: html.find("</table>", start)]
+    out = []
+    for tr in re.findall(r"<tr>(.*?)</tr>", seg, flags=re.S):
+        cells = re.findall(r"<td[^>]*>(.*?)</td>", tr, flags=re.S)
+        link = re.search(r"<a [^>]*>(.*?)</a>", cells[0], flags=re.S) if cells else None
+        if link:
+            weather = cells[1].replace("&nbsp;", "\xa0").strip() if len(cells) > 1 else ""
+            out.append((link.group(1).strip(), weather or None))
+    return out
+
+
+def test_parser_agrees_with_brute_force_on_stored_pages(odd_dir):
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(odd_dir, "weather_pages.parquet"), columns=["html"])
+    checked = 0
+    for html in table.column("html").to_pylist():
+        ok, rows = pg.parse_report_rows(html)
+        if not ok:
+            assert "Report-Content" not in html
+            continue
+        assert rows == _regex_rows(html)
+        checked += 1
+    assert checked > 0
