@@ -47,9 +47,39 @@ def start_running_aggregate(stream: DataFrame, keys: list[str], measures: list[C
     return writer.start()
 
 
-def read_running_aggregate(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current totals: each key's row from the latest batch that updated it."""
+def read_running_aggregate(spark: SparkSession, path: str, keys: list[str],
+                           snapshot: str | None = None) -> DataFrame:
+    """Current totals: each key's row from the latest batch that updated it.
+
+    With ``snapshot`` (written by :func:`snapshot_running_aggregate`), only
+    the batches after the snapshot are read next to it.
+    """
     updates = spark.read.parquet(path)
+    if snapshot is not None:
+        base = spark.read.parquet(snapshot)
+        upto = base.agg(F.max("batch_id")).first()[0]
+        if upto is not None:
+            updates = base.unionByName(updates.where(F.col("batch_id") > upto))
     values = [c for c in updates.columns if c not in keys and c != "batch_id"]
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
     return updates.groupBy(*keys).agg(latest.alias("v")).select(*keys, "v.*")
+
+
+def snapshot_running_aggregate(spark: SparkSession, path: str, keys: list[str], snapshot: str,
+                               previous: str | None = None) -> None:
+    """Write each key's latest row (with its ``batch_id``) to ``snapshot``.
+
+    Later reads start from the snapshot and add only newer batches, so their
+    cost stays bounded however many micro-batches the sink has seen. Batch
+    folders older than the snapshot can then be expired by the storage's
+    retention policy.
+    """
+    updates = spark.read.parquet(path)
+    if previous is not None:
+        base = spark.read.parquet(previous)
+        upto = base.agg(F.max("batch_id")).first()[0]
+        updates = base.unionByName(updates.where(F.col("batch_id") > upto)) if upto is not None else updates
+    values = [c for c in updates.columns if c not in keys]
+    latest = F.max_by(F.struct(*values), F.col("batch_id"))
+    (updates.groupBy(*keys).agg(latest.alias("v")).select(*keys, "v.*")
+        .write.mode("error").parquet(snapshot))

@@ -95,3 +95,24 @@ def test_weather_impact_stream_equals_batch(spark, small_dir, scratch, landing):
     got = sj.read_origin_weather_impact(spark, sink)
     assert_matches_sql(got, small_dir, wj.ORIGIN_WEATHER_IMPACT_SQL)
     assert got.where(F.col("Count") <= 0).count() == 0
+
+
+def test_snapshot_then_more_batches(spark, small_dir, scratch, landing):
+    from contrail.streaming.sinks import read_running_aggregate, snapshot_running_aggregate
+
+    table, folder = landing
+    half = table.num_rows // 2
+    land(table, folder, 0, half, 2)
+    sink, ck, snap = (os.path.join(scratch, n) for n in ("sink", "ck", "snap"))
+
+    def stream():
+        return typed_flight_stream(spark, folder, max_files_per_trigger=1)
+
+    run(sj.start_route_delay(stream(), sink, ck))
+    snapshot_running_aggregate(spark, sink, sj.ROUTE_KEYS, snap)
+    land(table, folder, half, table.num_rows, 2)
+    run(sj.start_route_delay(stream(), sink, ck))
+    with_snapshot = read_running_aggregate(spark, sink, sj.ROUTE_KEYS, snapshot=snap)
+    without = read_running_aggregate(spark, sink, sj.ROUTE_KEYS)
+    assert with_snapshot.exceptAll(without).count() == 0 and without.exceptAll(with_snapshot).count() == 0
+    assert with_snapshot.count() == without.count()
