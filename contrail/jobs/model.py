@@ -128,6 +128,7 @@ def _train_and_report(spark: SparkSession, tables_dir: str, label: str,
                       features: tuple[str, ...], name: str) -> DataFrame:
     inputs, train, test, sizes, model = _fit(spark, tables_dir, label, features)
     model.save(spark, run_dir(spark, name))
+    # Two rows (train and test sizes) and one metrics row reach the driver.
     counts = {r["set"]: r["rows"] for r in sizes.collect()}
     metrics = ml.regression_metrics(ml.predict(model.regression, test, len(features)))
     row = metrics.first()
