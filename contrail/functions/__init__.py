@@ -1,6 +1,7 @@
 """Column expressions shared by the operators: all JVM-side, codegen-friendly."""
 
 from contrail.functions.clock import departure_band, hhmm_difference
+from contrail.functions.flags import is_completed
 from contrail.functions.dates import (
     MONTH_ABBREVIATIONS,
     WEEKDAY_ABBREVIATIONS,
@@ -19,6 +20,7 @@ __all__ = [
     "date_text_weekday",
     "departure_band",
     "hhmm_difference",
+    "is_completed",
     "is_whole_number",
     "whole_int",
 ]
