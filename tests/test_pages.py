@@ -122,7 +122,8 @@ def test_merge_prefers_pages_and_is_idempotent(spark, stored, scratch):
 
 def test_daily_csv_round_trip_keeps_spaces_and_fails_on_existing_path(spark, scratch):
     daily = spark.createDataFrame(
-        [(2004, 3, 1, 1, "AAA", " Fog, Rain"), (2004, 3, 2, 2, "AAA", None), (2004, None, None, None, "B,B", "")],
+        [(2004, 3, 1, 1, "AAA", " Fog, Rain"), (2004, 3, 2, 2, "AAA", None), (2004, None, None, None, "B,B", ""),
+         (2004, 3, 3, 3, "AAA", "Rain,\nFog")],
         "Year int, Month int, DayOfMonth int, DayOfWeek int, AirportCode string, Weather string",
     )
     path = os.path.join(scratch, "daily_csv")
