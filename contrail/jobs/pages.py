@@ -66,7 +66,7 @@ def combine_weather_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "weather_raw")
     combined = union_weather([weather_records(raw), pg.extract_weather_pages(pages, stations)])
     out = run_dir(spark, "weather_combined")
-    write_weather_combined(combined, out)
+    write_weather_combined(combined, out, input_folders=[tables_dir])
     return read_weather_combined(spark, out)
 
 

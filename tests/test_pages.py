@@ -144,6 +144,8 @@ def test_combined_csv_round_trip(spark, scratch):
     back = read_weather_combined(spark, path)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
     assert back.where(F.col("Weather") == " Fog").count() == 1
+    with pytest.raises(ValueError):
+        write_weather_combined(rows, os.path.join(scratch, "in", "combined"), input_folders=[os.path.join(scratch, "in")])
 
 
 def test_enrichment_keeps_every_completed_flight(spark, odd_dir):
