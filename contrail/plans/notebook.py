@@ -1,8 +1,8 @@
 """The multi-year delay analysis: every route, airport, weather, band,
 lateness and cause report over six yearly flight files, as one long table.
 
-The flights are read in one pruned scan of the chosen ``Year`` partitions,
-cleaned once and checkpointed to the shared folder; every report then reads
+The flights are read in one scan restricted to the analysis years, cleaned
+once and checkpointed to the shared folder; every report then reads
 that checkpoint instead of re-reading and re-cleaning the raw records. The
 hub-restricted reports reuse the same checkpoint through two broadcast semi
 joins against the (at most ten-row) hub list.

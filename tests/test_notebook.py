@@ -42,3 +42,17 @@ def test_bands_match_single_report(spark, small_dir, long_table):
     assert set(got) == set(single)
     for k, v in single.items():
         assert (got[k] is None and v is None) or got[k] == pytest.approx(v)
+
+
+def test_from_ingested_table_gives_the_same_reports(spark, small_dir, scratch, long_table):
+    import os
+
+    from contrail.jobs.ingest import load_flights
+    from contrail.sources.flights import read_flights
+
+    table = os.path.join(scratch, "flights")
+    load_flights(read_flights(spark, small_dir), table)
+    other = nj.delay_report_notebook_from_table(spark, table, small_dir)
+    a = long_table.withColumn("value", F.round("value", 9))
+    b = other.withColumn("value", F.round("value", 9))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
