@@ -147,3 +147,17 @@ def test_report_helpers(flights):
     ordered_rows = reports.order_report(counts, "count", descending=True).collect()
     assert [r["Origin"] for r in ordered_rows] == ["ATL", "DTW"]
     assert reports.first_rows(done, ["FlightNum"], 2).count() == 2
+
+
+def test_cast_numeric_and_mask_zero_causes(spark):
+    from contrail.schemas import CAUSES
+
+    # Made-up landed cells.
+    row = {c: v for c, v in zip(CAUSES, ["12", "NA", "0", "", "-3"])}
+    row.update(ActualElapsedTime="90", ArrDelay="x", DepDelay="+4", ArrTime="2400")
+    df = spark.createDataFrame([tuple(row.values())], ", ".join(f"{k} string" for k in row))
+    typed = cleaning.cast_numeric(df).first()
+    assert [typed[c] for c in CAUSES] == [12, None, 0, None, -3]
+    assert (typed["ActualElapsedTime"], typed["ArrDelay"], typed["DepDelay"], typed["ArrTime"]) == (90, None, 4, 2400)
+    masked = cleaning.mask_zero_causes(cleaning.fill_delay_causes(df)).first()
+    assert [masked[c] for c in CAUSES] == [12, None, None, None, -3]
