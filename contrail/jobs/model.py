@@ -92,49 +92,49 @@ def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sizes of the seeded 80/20 split of the model rows."""
     inputs = prepare(spark, tables_dir)
     train, test = ml.split_train_test(inputs.rows)
-    return ml.split_sizes(train, test)
+    sizes = ml.split_sizes(train, test).collect()
+    train.unpersist()
+    return spark.createDataFrame(sizes, "set string, rows bigint")
 
 
 def _fit(spark: SparkSession, tables_dir: str, label: str = "ArrDelay",
          features: tuple[str, ...] = ml.DELAY_FEATURES):
+    """Prepare, split, count both sets while caching the training rows, fit,
+    then release the cache. Only the two set sizes reach the driver."""
     inputs = prepare(spark, tables_dir, label, features)
     train, test = ml.split_train_test(inputs.rows)
-    sizes = ml.split_sizes(train, test)
+    sizes = {r["set"]: r["rows"] for r in ml.split_sizes(train, test).collect()}
     fitted = ml.fit_regression(train, len(features))
-    return inputs, train, test, sizes, ml.FittedDelayModel(inputs.indexer, features, label, fitted)
+    train.unpersist()
+    return inputs, test, sizes, ml.FittedDelayModel(inputs.indexer, features, label, fitted)
 
 
 def fit_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficients and intercept of the arrival-delay regression."""
-    _, train, _, _, model = _fit(spark, tables_dir)
-    out = model.coefficients(spark)
-    train.unpersist()
-    return out
+    _, _, _, model = _fit(spark, tables_dir)
+    return model.coefficients(spark)
 
 
 def predict_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrival delay and its prediction for every test row."""
-    _, _, test, _, model = _fit(spark, tables_dir)
+    _, test, _, model = _fit(spark, tables_dir)
     return ml.predict(model.regression, test, len(model.features))
 
 
 def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out R², MAE and RMSE of the arrival-delay regression."""
-    _, _, test, _, model = _fit(spark, tables_dir)
+    _, test, _, model = _fit(spark, tables_dir)
     return ml.regression_metrics(ml.predict(model.regression, test, len(model.features)))
 
 
 def _train_and_report(spark: SparkSession, tables_dir: str, label: str,
                       features: tuple[str, ...], name: str) -> DataFrame:
-    inputs, train, test, sizes, model = _fit(spark, tables_dir, label, features)
+    _, test, sizes, model = _fit(spark, tables_dir, label, features)
     model.save(spark, run_dir(spark, name))
-    # Two rows (train and test sizes) and one metrics row reach the driver.
-    counts = {r["set"]: r["rows"] for r in sizes.collect()}
-    metrics = ml.regression_metrics(ml.predict(model.regression, test, len(features)))
-    row = metrics.first()
-    train.unpersist()
+    # One metrics row reaches the driver, next to the two set sizes.
+    row = ml.regression_metrics(ml.predict(model.regression, test, len(features))).first()
     return spark.createDataFrame(
-        [(int(counts.get("train", 0)), int(counts.get("test", 0)), row["r2"], row["mae"], row["rmse"])],
+        [(int(sizes.get("train", 0)), int(sizes.get("test", 0)), row["r2"], row["mae"], row["rmse"])],
         "train_rows bigint, test_rows bigint, r2 double, mae double, rmse double",
     )
 
