@@ -25,6 +25,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.showConsoleProgress": "false",
+    # Let Spark drop checkpoint files once their DataFrames are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming aggregates keep one state row per key (route, airport-day,
     # condition); RocksDB keeps large state off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
