@@ -24,6 +24,9 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Stored pages are 10-20 KB each; smaller Arrow batches keep a parser
+    # worker's batch near 40 MB.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.ui.showConsoleProgress": "false",
     # Let Spark drop checkpoint files once their DataFrames are gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
