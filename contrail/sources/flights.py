@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contrail.functions.numbers import is_whole_number, whole_int
 from contrail.schemas import (
@@ -89,16 +90,29 @@ def read_typed_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return type_flights(read_flights(spark, tables_dir))
 
 
+def _read_csv_path(spark: SparkSession, path: str, infer: bool) -> DataFrame:
+    header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
+    if infer:
+        return type_flights(spark.read.option("header", True).option("inferSchema", True).csv(path))
+    # Every file under ``path`` must carry this same header: Spark checks each
+    # file's header names against the schema and fails on a difference,
+    # instead of applying the first file's column order to all of them.
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
+    reader = spark.read.schema(schema).option("header", True).option("enforceSchema", False)
+    return type_flights(reader.csv(path))
+
+
 def read_flights_csv(spark: SparkSession, paths: str | Iterable[str], infer: bool = False) -> DataFrame:
     """Flight CSV files with a header, typed by the declared layout.
 
-    Every cell is read as text and matched to the layout by header name, then
-    typed; ``NA`` becomes NULL. ``infer=True`` instead lets Spark infer types
-    (one extra pass over the files), and still checks the column names.
+    Cells are read as text and matched to the layout by header name, then
+    typed; ``NA`` becomes NULL. Each path (a file or a folder of files sharing
+    one header) is read with its own header and the paths are stacked by
+    column name, so yearly files whose columns come in another order still
+    line up. ``infer=True`` lets Spark infer types instead (one extra pass).
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    reader = spark.read.option("header", True).option("inferSchema", infer)
-    return type_flights(reader.csv(paths))
+    return reduce(DataFrame.unionByName, [_read_csv_path(spark, p, infer) for p in paths])
 
 
 def write_flight_table(df: DataFrame, path: str, observation: Observation | None = None,
