@@ -75,4 +75,4 @@ def test_folder_with_mixed_header_orders_fails(spark, small_dir, scratch):
     with pytest.raises(Exception):
         from contrail.sources.flights import read_flights_csv
 
-        read_flights_csv(spark, folder).count()
+        read_flights_csv(spark, folder).collect()
