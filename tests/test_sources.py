@@ -76,3 +76,15 @@ def test_folder_with_mixed_header_orders_fails(spark, small_dir, scratch):
         from contrail.sources.flights import read_flights_csv
 
         read_flights_csv(spark, folder).collect()
+
+
+def test_weather_by_year_replaces_only_written_years(spark, scratch):
+    from contrail.sources.weather import read_weather_by_year, write_weather_by_year
+
+    schema = "Year int, DateText string, AirportCode string, Weather string"
+    first = spark.createDataFrame([(2003, "Wed, Jan 1", "AAA", "Fog"), (2004, "Thu, Jan 1", "AAA", "Rain")], schema)
+    path = os.path.join(scratch, "by_year")
+    write_weather_by_year(first, path)
+    write_weather_by_year(spark.createDataFrame([(2004, "Fri, Jan 2", "AAA", "Mist")], schema), path)
+    got = sorted(tuple(r) for r in read_weather_by_year(spark, path).collect())
+    assert got == [(2003, "Wed, Jan 1", "AAA", "Fog"), (2004, "Fri, Jan 2", "AAA", "Mist")]
