@@ -12,7 +12,13 @@ from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import (
+    IndexToString,
+    SQLTransformer,
+    StringIndexer,
+    StringIndexerModel,
+    VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
@@ -85,6 +91,16 @@ def model_rows(indexed: DataFrame, label: str, features: tuple[str, ...]) -> Dat
     return indexed.where(present).select(*cols)
 
 
+def feature_selection(label: str, features: tuple[str, ...]) -> SQLTransformer:
+    """The :func:`model_rows` projection as a pipeline stage (for saved models)."""
+    sources = list(dict.fromkeys([label, *features]))
+    cols = [f"CAST(`{label}` AS DOUBLE) AS label"] + [
+        f"CAST(`{c}` AS DOUBLE) AS f_{i}" for i, c in enumerate(features)
+    ]
+    where = " AND ".join(f"`{c}` IS NOT NULL" for c in sources)
+    return SQLTransformer(statement=f"SELECT {', '.join(cols)} FROM __THIS__ WHERE {where}")
+
+
 def assembler(n_features: int) -> VectorAssembler:
     """Packs ``f_0 .. f_{n-1}`` into ``features``."""
     return VectorAssembler(inputCols=[f"f_{i}" for i in range(n_features)], outputCol="features")
@@ -138,7 +154,12 @@ class FittedDelayModel:
     regression: LinearRegressionModel
 
     def pipeline(self) -> PipelineModel:
-        return PipelineModel(stages=[self.indexer, assembler(len(self.features)), self.regression])
+        """Indexes, feature selection, assembler and regression as one model
+        that scores cleaned model flights directly."""
+        return PipelineModel(stages=[
+            self.indexer, feature_selection(self.label, self.features),
+            assembler(len(self.features)), self.regression,
+        ])
 
     def save(self, spark, path: str) -> None:
         """Save indexes, assembler and regression as one pipeline, plus the

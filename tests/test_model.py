@@ -101,3 +101,25 @@ def test_decoded_codes_equal_the_indexed_codes(spark, odd_dir):
     pairs = indexed.join(decoded, "Origin2")
     assert pairs.count() == indexed.count()
     assert pairs.where(F.col("Origin") != F.col("Origin_res")).count() == 0
+
+
+def test_saved_pipeline_scores_cleaned_flights(spark, small_dir, scratch):
+    import os
+
+    from pyspark.ml import PipelineModel
+
+    inputs = mj.prepare(spark, small_dir)
+    train, test = ml.split_train_test(inputs.rows)
+    fitted = ml.fit_regression(train, len(ml.DELAY_FEATURES))
+    model = ml.FittedDelayModel(inputs.indexer, ml.DELAY_FEATURES, "ArrDelay", fitted)
+    path = os.path.join(scratch, "model")
+    model.save(spark, path)
+    loaded = PipelineModel.load(os.path.join(path, "pipeline"))
+    cleaned = inputs.indexed.drop("Origin2", "Dest2", "UniqueCarrier2")
+    scored = loaded.transform(cleaned).select("label", "prediction")
+    direct = ml.predict(fitted, inputs.rows, len(ml.DELAY_FEATURES))
+    a = scored.withColumn("prediction", F.round("prediction", 6))
+    b = direct.withColumn("prediction", F.round("prediction", 6))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    layout = spark.read.json(os.path.join(path, "layout")).first()
+    assert layout["label"] == "ArrDelay" and layout["features"] == list(ml.DELAY_FEATURES)
