@@ -144,6 +144,17 @@ DEST_WEATHER_IMPACT_SQL = f"""SELECT Weather, avg(ElapsedTimeDelay) AS ETDM, cou
 FROM ({_matched_sql('Dest')}) GROUP BY Weather ORDER BY ETDM DESC NULLS LAST, Weather"""
 
 
+def route_weather_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hub route and origin condition: mean gap and matches of
+    weather-delayed flights."""
+    matched = weather.join_origin_weather(_analysis_hubs(spark, tables_dir), tokens(spark, tables_dir))
+    return weather.route_weather_impact(matched)
+
+
+ROUTE_WEATHER_IMPACT_SQL = f"""SELECT Origin, Dest, Weather, avg(ElapsedTimeDelay) AS ETDM, count(*) AS Count
+FROM ({_matched_sql('Origin', hubs=True)}) GROUP BY Origin, Dest, Weather"""
+
+
 def _band_sql(matched: str, value: str, name: str, clock: str = "CRSDepTime") -> str:
     return f"""WITH m AS ({matched}),
 b AS (SELECT CASE WHEN {clock} < 600 THEN 0 WHEN {clock} < 1200 THEN 1

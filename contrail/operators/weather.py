@@ -311,3 +311,10 @@ def enrich_with_weather(completed: DataFrame, daily: DataFrame) -> DataFrame:
     with_origin = base.join(o, cond(base, o, "origin", "Origin"), "left")
     both = with_origin.join(d, cond(with_origin, d, "dest", "Dest"), "left")
     return both.select(*base.columns, "origin_weather", "dest_weather")
+
+
+def route_weather_impact(matched: DataFrame) -> DataFrame:
+    """Per route and condition: mean gap ``ETDM`` and matches ``Count``."""
+    return matched.groupBy("Origin", "Dest", "Weather").agg(
+        F.avg("ElapsedTimeDelay").alias("ETDM"), F.count(F.lit(1)).alias("Count")
+    )

@@ -18,6 +18,7 @@ CASES = [
     (wj.weather_delay_frequency, wj.WEATHER_DELAY_FREQUENCY_SQL),
     (wj.origin_weather_impact, wj.ORIGIN_WEATHER_IMPACT_SQL),
     (wj.dest_weather_impact, wj.DEST_WEATHER_IMPACT_SQL),
+    (wj.route_weather_impact, wj.ROUTE_WEATHER_IMPACT_SQL),
     (wj.band_elapsed_delay, wj.BAND_ELAPSED_DELAY_SQL),
     (wj.band_arrival_delay, wj.BAND_ARRIVAL_DELAY_SQL),
     (wj.band_departure_delay, wj.BAND_DEPARTURE_DELAY_SQL),
