@@ -16,10 +16,6 @@ from contrail.functions.clock import departure_band
 from contrail.functions.dates import date_text_day, date_text_month, date_text_weekday
 from contrail.operators.cleaning import weather_delayed
 
-DAILY_COLUMNS = ("Year", "Month", "DayOfMonth", "DayOfWeek", "AirportCode", "Weather")
-TOKEN_COLUMNS = ("Year", "Month", "DayOfMonth", "AirportCode", "Weather")
-
-
 def strip_text(df: DataFrame, cols: list[str]) -> DataFrame:
     """Strip white space, line breaks and no-break spaces around scraped cells."""
     edge = r"^[\s\u00a0]+|[\s\u00a0]+$"
@@ -56,7 +52,7 @@ def weather_tokens(daily: DataFrame, trim: bool = False) -> DataFrame:
         "Year", "Month", "DayOfMonth", "AirportCode", piece
     )
     if trim:
-        out = out.withColumn("Weather", F.regexp_replace("Weather", r"^[\s ]+|[\s ]+$", ""))
+        out = strip_text(out, ["Weather"])
     return out
 
 
