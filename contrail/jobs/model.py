@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.jobs.flights import CLEAN_MODEL_FLIGHTS_SQL
@@ -15,7 +16,9 @@ from contrail.sources.flights import read_typed_flights
 
 @dataclass
 class ModelInputs:
-    indexer: object
+    """Fitted category indexes, the indexed flights and the model rows."""
+
+    indexer: StringIndexerModel
     indexed: DataFrame
     rows: DataFrame
     label: str
