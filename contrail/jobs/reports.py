@@ -230,6 +230,18 @@ DELAY_BY_HOUR_SQL = f"""SELECT CAST(CRSDepTime // 100 AS INTEGER) AS hour, count
 FROM ({COMPLETED}) GROUP BY CAST(CRSDepTime // 100 AS INTEGER)"""
 
 
+def aircraft_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed flights, routes, days and mean delays per aircraft."""
+    return reports.aircraft_utilisation(_completed(spark, tables_dir))
+
+
+AIRCRAFT_UTILISATION_SQL = f"""SELECT CASE WHEN TailNum NOT IN ('0', '000000') THEN TailNum END AS TailNum,
+  count(*) AS flights, count(DISTINCT (Origin, Dest)) AS routes,
+  count(DISTINCT (Year, Month, DayofMonth)) AS days,
+  avg(ArrDelay) AS avg_arrdelay, avg(DepDelay) AS avg_depdelay
+FROM ({COMPLETED}) GROUP BY CASE WHEN TailNum NOT IN ('0', '000000') THEN TailNum END"""
+
+
 def route_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of arrival delay per route."""
     return approx.route_delay_quantiles(_completed(spark, tables_dir))

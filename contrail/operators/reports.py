@@ -222,3 +222,27 @@ def delay_by_hour(completed: DataFrame) -> DataFrame:
         F.avg("ArrDelay").alias("avg_arrdelay"),
         F.avg("DepDelay").alias("avg_depdelay"),
     )
+
+
+# Tail numbers that mean "aircraft unknown".
+UNKNOWN_TAIL_NUMBERS = ("0", "000000")
+
+
+def aircraft_utilisation(completed: DataFrame) -> DataFrame:
+    """Per aircraft: completed flights, distinct routes and flying days, and
+    mean arrival and departure delay.
+
+    Unknown tail numbers (NULL, ``0``, ``000000``) form one row with a NULL
+    ``TailNum``. That row can hold a large share of all flights; the distinct
+    counts are computed by Spark's two-phase distinct aggregation (first per
+    aircraft and route or day, combined per partition), so it is never
+    gathered in one task.
+    """
+    known = F.when(~F.col("TailNum").isin(*UNKNOWN_TAIL_NUMBERS), F.col("TailNum"))
+    return completed.groupBy(known.alias("TailNum")).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count_distinct("Origin", "Dest").alias("routes"),
+        F.count_distinct("Year", "Month", "DayofMonth").alias("days"),
+        F.avg("ArrDelay").alias("avg_arrdelay"),
+        F.avg("DepDelay").alias("avg_depdelay"),
+    )

@@ -27,6 +27,7 @@ CASES = [
     (rj.delay_by_weekday, rj.DELAY_BY_WEEKDAY_SQL),
     (rj.delay_by_carrier, rj.DELAY_BY_CARRIER_SQL),
     (rj.delay_by_hour, rj.DELAY_BY_HOUR_SQL),
+    (rj.aircraft_utilisation, rj.AIRCRAFT_UTILISATION_SQL),
     (rj.origin_arrival_stats, rj.ORIGIN_ARRIVAL_STATS_SQL),
     (rj.dest_departure_stats, rj.DEST_DEPARTURE_STATS_SQL),
     (rj.cause_means, rj.CAUSE_MEANS_SQL),
