@@ -17,7 +17,7 @@ JOBS = [
     fj.clean_hub_flights, fj.hub_network, fj.airport_traffic, fj.top_origins, fj.deduplicate_flights,
     fj.flight_quality_report, rj.route_elapsed_delay, rj.origin_volume_delay, rj.hub_route_elapsed_delay,
     rj.route_delay_matrix, rj.route_cause_means, rj.airport_daily_delays, rj.late_arrival_mean,
-    rj.route_delay_quantiles, wj.join_either_weather, wj.origin_weather_impact, wj.band_elapsed_delay,
+    rj.route_delay_quantiles, rj.aircraft_utilisation, wj.join_either_weather, wj.origin_weather_impact, wj.band_elapsed_delay,
     wj.band_dest_weather_arrival_clock, wj.weather_delay_frequency, wj.weather_conflicts,
     wj.weather_coverage_report,
 ]
