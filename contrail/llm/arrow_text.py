@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 # Ship this module with the task, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 3 << 20
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str,
