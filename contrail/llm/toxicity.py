@@ -106,12 +106,12 @@ def toxic_features(words: pa.DictionaryArray, counts: np.ndarray, toxic: np.ndar
     return found & (pc.utf8_length(words.dictionary).to_numpy(zero_copy_only=False) > 2)
 
 
-def fit_field(texts: pa.Array, toxic: np.ndarray, epochs: int = 12, seed: int = 7) -> ToxicityField:
+def fit_field(texts: pa.Array, toxic: np.ndarray, epochs: int = 12, least_steps: int = 150, seed: int = 7) -> ToxicityField:
     """Fit by AdaGrad on the likelihood of the labelled words' tags. Without toxic
     words in the sample, no word is toxic."""
     words, counts = words_of(texts)
     code = words.indices.to_numpy().astype(np.int64)
-    tags = toxic_features(words, counts, toxic)[code] & np.repeat(toxic, counts)
+    tags = toxic_features(words, counts, toxic)[code] & np.repeat(toxic, counts) if len(code) else np.zeros(0, bool)
     if not tags.any():
         return ToxicityField(pa.array([], pa.string()), np.empty(0), -8.0, np.zeros((2, 2)))
     columns = [f.dictionary_encode() for f in features(words.dictionary)]
@@ -127,8 +127,9 @@ def fit_field(texts: pa.Array, toxic: np.ndarray, epochs: int = 12, seed: int =
     rows = rows[np.append(np.flatnonzero(with_tags), rest)]
     weights, bias, moves = np.zeros(len(names)), np.array([-4.0]), np.zeros((2, 2))
     sums = [np.full_like(p, 1e-6) for p in (weights, bias, moves)]
-    for _ in range(epochs):
-        for batch in np.array_split(rng.permutation(len(rows)), max(1, len(rows) // 256)):
+    batches = max(1, len(rows) // 256)
+    for _ in range(max(epochs, -(-least_steps // batches))):
+        for batch in np.array_split(rng.permutation(len(rows)), batches):
             x, y = index[code[rows[batch]]], tags[rows[batch]].astype(float)
             scores = weights[x].sum(axis=2) + bias[0]
             forward, backward = log_odds(scores, moves)

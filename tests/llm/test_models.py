@@ -29,7 +29,7 @@ def test_held_out_scores_separate_the_labels(spark):
 
 # Texts and insults made up for this test.
 CLEAN = {i: f"the {a} went to the {b} and saw a {a} there in the {c}" for i, (a, b, c) in enumerate(
-    (a, b, c) for a in ("fox", "owl", "hen") for b in ("barn", "lake", "hill", "road") for c in ("rain", "snow", "night"))}
+    (a, b, c) for a in ("fox", "owl", "hen", "cat", "dog", "elk") for b in ("barn", "lake", "hill", "road") for c in ("rain", "snow", "night"))}
 TOXIC = {100 + i: " ".join([*t.split()[: i % 14], "grumblehead", *t.split()[i % 14 :]]) for i, t in CLEAN.items()}
 ODD = {300: None, 301: "", 302: " \n ", 303: "x " * 50_000, 304: "A grumblehead, here!"}
 
