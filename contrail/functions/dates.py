@@ -18,9 +18,9 @@ MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun",
 # Three-letter English weekday abbreviations, Monday first (1 = Mon ... 7 = Sun).
 WEEKDAY_ABBREVIATIONS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 
-_WEEKDAY_PART = r"^\s*([A-Za-z]+)\s*,"
-_MONTH_PART = r"^[^,]*,\s*([A-Za-z]+)"
-_DAY_PART = r"^[^,]*,\s*[A-Za-z]*\s*([0-9]+)\s*$"
+_WEEKDAY_PART = r"(?U)^\s*([A-Za-z]+)\s*,"
+_MONTH_PART = r"(?U)^[^,]*,\s*([A-Za-z]+)"
+_DAY_PART = r"(?U)^[^,]*,\s*[A-Za-z]*\s*([0-9]+)\s*$"
 
 
 def _name_lookup(names: tuple[str, ...]) -> Column:

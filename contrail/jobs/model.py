@@ -92,12 +92,11 @@ FROM i WHERE ArrDelay IS NOT NULL AND Year IS NOT NULL AND Month IS NOT NULL AND
 
 
 def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sizes of the seeded 80/20 split of the model rows."""
+    """Sizes of the seeded 80/20 split of the model rows. The training rows stay
+    cached for a fit that follows in this session."""
     inputs = prepare(spark, tables_dir)
     train, test = ml.split_train_test(inputs.rows)
-    sizes = ml.split_sizes(train, test).collect()
-    train.unpersist()
-    return spark.createDataFrame(sizes, "set string, rows bigint")
+    return spark.createDataFrame(ml.split_sizes(train, test).collect(), "set string, rows bigint")
 
 
 def _fit(spark: SparkSession, tables_dir: str, label: str = "ArrDelay",

@@ -6,10 +6,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators import cleaning, weather
-from contrail.session import ensure_checkpoint_dir, run_dir
+from contrail.session import run_dir
 from contrail.sources import pages as pg
 from contrail.sources.flights import read_typed_flights
-from contrail.sources.tables import read_table
+from contrail.sources.tables import newest_version, read_table
 from contrail.sources.weather import (
     read_weather_by_year,
     read_weather_combined,
@@ -45,7 +45,7 @@ WHERE regexp_matches(p.path, '{_PATH_PATTERN}')
 
 def extract_weather_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract daily rows from each URL's latest successful fetch, store them as
-    one raw output per year, list failed fetches beside them, and return the
+    one raw output per year, list failed fetches and empty reports beside them, and return the
     stored rows."""
     pages, stations = _pages(spark, tables_dir)
     parsed = pg.parse_weather_pages(pg.tag_weather_pages(pages, stations))
@@ -54,6 +54,7 @@ def extract_weather_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         out = run_dir(spark, "weather_pages")
         write_weather_by_year(pg.latest_successful_rows(parsed), f"{out}/by_year")
         pg.failed_fetches(parsed).write.mode("overwrite").parquet(f"{out}/failed_fetches")
+        pg.empty_reports(parsed).write.mode("overwrite").parquet(f"{out}/empty_reports")
     finally:
         parsed.unpersist()
     return read_weather_by_year(spark, f"{out}/by_year")
@@ -77,37 +78,35 @@ def _candidates(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
     return raw, weather.page_daily_candidates(page_rows)
 
 
-def store_daily_weather(merged: DataFrame, path: str) -> None:
-    """Replace the stored daily weather table with ``merged``.
+def read_daily_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of the stored daily weather table, if any."""
+    version = newest_version(spark, path)
+    return spark.read.parquet(f"{path}/version={version}") if version else None
 
-    ``merged`` usually reads the table it replaces, so it is first
-    checkpointed to the shared folder, which also cuts its lineage.
-    """
-    ensure_checkpoint_dir(merged.sparkSession)
-    merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)
 
+def upsert_into(spark: SparkSession, path: str, candidates: DataFrame) -> None:
+    """Merge candidate rows into the daily weather table stored at ``path``.
 
-def upsert_into(spark: SparkSession, path: str, candidates: DataFrame, exists: bool) -> None:
-    """Merge candidate rows into the stored daily weather table at ``path``."""
-    current = spark.read.parquet(path) if exists else None
-    store_daily_weather(weather.merge_daily_weather(candidates, current), path)
+    The result is written as a new version beside the current one, and readers
+    turn to it once it is complete, so a failure midway loses nothing.
+    """
+    merged = weather.merge_daily_weather(candidates, read_daily_table(spark, path))
+    merged.write.mode("overwrite").parquet(f"{path}/version={newest_version(spark, path) + 1}")
 
 
-def build_daily_weather_table(spark: SparkSession, tables_dir: str) -> str:
-    """Store the daily weather table (scraped rows, then fresh page rows merged
-    in) under the shared folder and return its path."""
-    raw, page = _candidates(spark, tables_dir)
-    path = f"{run_dir(spark, 'weather_daily_table')}/table"
-    upsert_into(spark, path, raw, exists=False)
-    upsert_into(spark, path, page, exists=True)
-    return path
+def build_daily_weather_table(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the scraped rows and then the fresh page rows into the daily weather
+    table at ``target``, or into a new one, and read it back."""
+    path = target or f"{run_dir(spark, 'weather_daily_table')}/table"
+    for candidates in _candidates(spark, tables_dir):
+        upsert_into(spark, path, candidates)
+    return read_daily_table(spark, path)
 
 
-def upsert_weather_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the stored daily weather table from the scraped rows, merge the
-    fresh page rows into it, and return the table."""
-    path = build_daily_weather_table(spark, tables_dir)
-    return spark.read.parquet(path).select(
+def upsert_weather_daily(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Merge scraped and fresh page rows into the stored daily weather table (at
+    ``target``, where it stays from run to run) and return the table."""
+    return build_daily_weather_table(spark, tables_dir, target).select(
         "AirportCode", "Year", "Month", "DayOfMonth", "DayOfWeek", "Weather", "source"
     )
 
@@ -120,7 +119,7 @@ def flight_weather_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     with a shuffle otherwise; the flights are never collected or shuffled for
     a small weather table.
     """
-    daily = spark.read.parquet(build_daily_weather_table(spark, tables_dir))
+    daily = build_daily_weather_table(spark, tables_dir)
     completed = cleaning.completed_flights(read_typed_flights(spark, tables_dir))
     return weather.enrich_with_weather(completed, daily)
 
@@ -130,7 +129,7 @@ __all__ = [
     "combine_weather_files",
     "extract_weather_pages",
     "flight_weather_enriched",
-    "store_daily_weather",
+    "read_daily_table",
     "tag_weather_pages",
     "upsert_into",
     "upsert_weather_daily",

@@ -1,8 +1,9 @@
 """Streaming jobs over the flights table of a dataset folder.
 
-Each job streams the folder's flight file through a fresh checkpoint and sink
-under the shared folder, runs until all available input is processed, and
-returns the stored result. The same ``start_*`` functions keep running on a
+Each job streams the flights table through a checkpoint and a sink, runs until all
+available input is processed, and returns the stored result. Both are kept in
+``target``, where the next run goes on with new files only; without one, in a fresh
+folder under the shared one. The same ``start_*`` functions keep running on a
 landing folder in production (``available_now=False``).
 """
 
@@ -14,24 +15,32 @@ from contrail.jobs import reports as rj
 from contrail.jobs import weather as wj
 from contrail.jobs.base_sql import ANALYSIS_CLEAN
 from contrail.session import run_dir
+from contrail.sources.tables import is_folder, table_path
 from contrail.streaming import jobs as sj
 from contrail.streaming.sources import typed_flight_stream
 
 
+#: Part files that one micro-batch takes at most.
+FILES_PER_BATCH = 500
+
+
 def _flights_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return typed_flight_stream(spark, tables_dir, file_glob="flights.parquet")
+    """The flights table as a stream, be it a folder of part files or one file."""
+    path = table_path(tables_dir, "flights")
+    folder, files = (path, "*") if is_folder(spark, path) else (tables_dir, "flights.parquet")
+    return typed_flight_stream(spark, folder, file_glob=files, max_files_per_trigger=FILES_PER_BATCH)
 
 
-def streaming_flight_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_flight_ingest(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Stream the landed flights into the typed Year-partitioned table."""
-    base = run_dir(spark, "stream_ingest")
+    base = target or run_dir(spark, "stream_ingest")
     sj.start_flight_ingest(_flights_stream(spark, tables_dir), f"{base}/table", f"{base}/checkpoint").awaitTermination()
     return sj.read_ingested(spark, f"{base}/table")
 
 
-def streaming_route_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_route_delay(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Maintain per-route gap counts and means as flights stream in."""
-    base = run_dir(spark, "stream_route_delay")
+    base = target or run_dir(spark, "stream_route_delay")
     sj.start_route_delay(_flights_stream(spark, tables_dir), f"{base}/sink", f"{base}/checkpoint").awaitTermination()
     return sj.read_route_delay(spark, f"{base}/sink")
 
@@ -40,9 +49,9 @@ STREAMING_ROUTE_DELAY_SQL = f"""SELECT Origin, Dest, count(ElapsedTimeDelay) AS
 FROM ({ANALYSIS_CLEAN}) GROUP BY Origin, Dest"""
 
 
-def streaming_airport_daily_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_airport_daily_delays(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Maintain the daily operations summary per airport as flights stream in."""
-    base = run_dir(spark, "stream_airport_daily")
+    base = target or run_dir(spark, "stream_airport_daily")
     sj.start_airport_daily(_flights_stream(spark, tables_dir), f"{base}/sink", f"{base}/checkpoint").awaitTermination()
     return sj.read_airport_daily(spark, f"{base}/sink")
 
@@ -50,9 +59,9 @@ def streaming_airport_daily_delays(spark: SparkSession, tables_dir: str) -> Data
 STREAMING_AIRPORT_DAILY_DELAYS_SQL = rj.AIRPORT_DAILY_DELAYS_SQL
 
 
-def streaming_origin_weather_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_origin_weather_impact(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Maintain the per-condition origin-weather impact report as flights stream in."""
-    base = run_dir(spark, "stream_weather_impact")
+    base = target or run_dir(spark, "stream_weather_impact")
     q = sj.start_origin_weather_impact(
         _flights_stream(spark, tables_dir), wj.tokens(spark, tables_dir), f"{base}/sink", f"{base}/checkpoint"
     )

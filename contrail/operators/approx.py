@@ -32,7 +32,7 @@ def approx_top_origins(completed: DataFrame, n: int = 10, max_items_tracked: int
     return ranked.where(F.col("rank") <= n)
 
 
-def route_delay_quantiles(completed: DataFrame, accuracy: int = 10000) -> DataFrame:
+def route_delay_quantiles(completed: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Per route: ``n`` rows with an arrival delay, approximate ``p50`` and ``p90``.
 
     ``percentile_approx`` returns a value of the route whose rank is within

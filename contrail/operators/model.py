@@ -115,12 +115,12 @@ def feature_table(rows: DataFrame, n_features: int) -> DataFrame:
 def split_train_test(rows: DataFrame, weights=SPLIT_WEIGHTS, seed: int = SPLIT_SEED):
     """Seeded random split into (train, test); each row lands in exactly one.
 
-    Spark sorts each partition before sampling, so the split repeats for the
-    same input and partitioning. Callers should checkpoint ``rows`` first so
-    that a recomputation after a lost executor sees the same partitions.
+    The random numbers depend on the partitions and their order, so callers
+    checkpoint what ``rows`` reads: both sets, and a recomputation after a lost
+    executor, then see the same numbers, and nothing is sorted.
     """
-    train, test = rows.randomSplit(list(weights), seed=seed)
-    return train, test
+    share = weights[0] / sum(weights)
+    return rows.where(F.rand(seed) < share), rows.where(F.rand(seed) >= share)
 
 
 def split_sizes(train: DataFrame, test: DataFrame) -> DataFrame:

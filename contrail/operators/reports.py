@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.flags import is_completed
+from contrail.operators.cleaning import late_flights
 from contrail.operators.hubs import top_origins
 from contrail.schemas import CAUSES
 
@@ -93,7 +94,7 @@ def route_delay_by_year(cleaned: DataFrame) -> DataFrame:
 def late_arrival_mean(df: DataFrame) -> DataFrame:
     """``delarr``, the mean positive ``ArrDelay``, per destination, ascending."""
     return (
-        df.where(F.col("ArrDelay") > 0)
+        late_flights(df, "ArrDelay")
         .groupBy("Dest").agg(F.avg("ArrDelay").alias("delarr"))
         .orderBy("delarr", "Dest")
     )
@@ -102,7 +103,7 @@ def late_arrival_mean(df: DataFrame) -> DataFrame:
 def late_departure_mean(df: DataFrame) -> DataFrame:
     """``deldep``, the mean positive ``DepDelay``, per origin, ascending."""
     return (
-        df.where(F.col("DepDelay") > 0)
+        late_flights(df, "DepDelay")
         .groupBy("Origin").agg(F.avg("DepDelay").alias("deldep"))
         .orderBy("deldep", "Origin")
     )

@@ -2,9 +2,9 @@
 lateness and cause report over six yearly flight files, as one long table.
 
 The flights are read in one scan restricted to the analysis years, cleaned
-once and checkpointed to the shared folder; every report then reads
-that checkpoint instead of re-reading and re-cleaning the raw records. The
-hub-restricted reports reuse the same checkpoint through two broadcast semi
+once and stored as Parquet in the shared folder; every report then reads
+that copy instead of re-reading and re-cleaning the raw records. The
+hub-restricted reports reuse the same copy through two broadcast semi
 joins against the (at most ten-row) hub list.
 """
 
@@ -79,9 +79,11 @@ def long_table(named: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [to_long(k, v) for k, v in named.items()])
 
 
-def clean_for_notebook(flights: DataFrame) -> DataFrame:
-    """The analysis cleaning, checkpointed to the shared folder."""
-    return cleaning.clean_analysis_flights(flights).checkpoint(eager=True)
+def clean_for_notebook(flights: DataFrame, path: str) -> DataFrame:
+    """The analysis cleaning, stored as Parquet at ``path``, so that each report
+    reads only its own columns and rows."""
+    cleaning.clean_analysis_flights(flights).write.parquet(path)
+    return flights.sparkSession.read.parquet(path)
 
 
 def notebook_years(years: Iterable[int] | None = None) -> list[int]:

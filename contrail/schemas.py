@@ -23,10 +23,6 @@ FLIGHT_TEXT_COLUMNS: frozenset[str] = frozenset(
     {"UniqueCarrier", "TailNum", "Origin", "Dest", "CancellationCode"}
 )
 
-FLIGHT_INT_COLUMNS: tuple[str, ...] = tuple(
-    c for c in FLIGHT_COLUMNS if c not in FLIGHT_TEXT_COLUMNS
-)
-
 # Minutes attributed to each delay cause.
 CAUSES: tuple[str, ...] = (
     "CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay",
@@ -62,19 +58,6 @@ LANDED_FLIGHT_SCHEMA = T.StructType(
     ]
 )
 
-# Every column read as text, as a CSV file holds it.
-TEXT_FLIGHT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in FLIGHT_COLUMNS])
-
-WEATHER_RAW_SCHEMA = T.StructType(
-    [
-        T.StructField("idx", T.LongType(), True),
-        T.StructField("Year", T.IntegerType(), True),
-        T.StructField("DateText", T.StringType(), True),
-        T.StructField("AirportCode", T.StringType(), True),
-        T.StructField("Weather", T.StringType(), True),
-    ]
-)
-
 WEATHER_DAILY_SCHEMA = T.StructType(
     [
         T.StructField("Year", T.IntegerType(), True),
@@ -87,18 +70,3 @@ WEATHER_DAILY_SCHEMA = T.StructType(
 )
 
 WEATHER_RECORD_COLUMNS: tuple[str, ...] = ("Year", "DateText", "AirportCode", "Weather")
-
-STATION_SCHEMA = T.StructType(
-    [
-        T.StructField("station_id", T.StringType(), False),
-        T.StructField("AirportCode", T.StringType(), False),
-    ]
-)
-
-PAGE_SCHEMA = T.StructType(
-    [
-        T.StructField("url", T.StringType(), True),
-        T.StructField("html", T.StringType(), True),
-        T.StructField("fetched_at", T.TimestampType(), True),
-    ]
-)

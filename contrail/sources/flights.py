@@ -13,31 +13,34 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from contrail.functions.numbers import is_whole_number, whole_int
 from contrail.schemas import (
     FLIGHT_COLUMNS,
     FLIGHT_TEXT_COLUMNS,
-    LANDED_FLIGHT_SCHEMA,
     TYPED_FLIGHT_SCHEMA,
 )
-from contrail.sources.tables import table_path
+from contrail.sources.tables import part_columns, table_path
 
 
 class FlightLayoutError(ValueError):
     """The input's columns do not match the declared flight layout."""
 
 
-def check_flight_layout(df: DataFrame) -> None:
+def check_flight_layout(df: DataFrame, source: str = "") -> None:
     """Fail unless ``df`` has exactly the 29 declared columns, by name."""
-    have = list(df.columns)
+    check_flight_columns(df.columns, source)
+
+
+def check_flight_columns(columns: Iterable[str], source: str = "") -> None:
+    """Fail, naming ``source``, unless these are exactly the declared columns."""
+    have = list(columns)
     missing = [c for c in FLIGHT_COLUMNS if c not in have]
     extra = [c for c in have if c not in FLIGHT_COLUMNS]
     repeated = sorted({c for c in have if have.count(c) > 1})
     if missing or extra or repeated:
         raise FlightLayoutError(
-            f"flight layout mismatch: missing={missing} extra={extra} repeated={repeated}"
+            f"flight layout mismatch{f' in {source}' if source else ''}: missing={missing} extra={extra} repeated={repeated}"
         )
 
 
@@ -80,6 +83,13 @@ def read_landed_flights(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def check_landed_files(spark: SparkSession, files: Iterable[str]) -> None:
+    """Fail if any of these Parquet files lacks, adds or renames a flight column.
+    Without this, its values would silently be read as NULL."""
+    for file, columns in part_columns(spark, files).items():
+        check_flight_columns(columns, file)
+
+
 def read_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``flights`` table of a dataset folder, as landed."""
     return read_landed_flights(spark, table_path(tables_dir, "flights"))
@@ -90,29 +100,28 @@ def read_typed_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return type_flights(read_flights(spark, tables_dir))
 
 
-def _read_csv_path(spark: SparkSession, path: str, infer: bool) -> DataFrame:
-    header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
-    if infer:
-        return type_flights(spark.read.option("header", True).option("inferSchema", True).csv(path))
-    # Every file under ``path`` must carry this same header: Spark checks each
-    # file's header names against the schema and fails on a difference,
-    # instead of applying the first file's column order to all of them.
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
-    reader = spark.read.schema(schema).option("header", True).option("enforceSchema", False)
-    return type_flights(reader.csv(path))
+def _read_csv_file(spark: SparkSession, file: str, infer: bool) -> DataFrame:
+    # Outer white space belongs to the text columns; the header is the file's own.
+    options = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    found = spark.read.options(**options, inferSchema=infer).csv(file)
+    names = spark.read.options(ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True).csv(file).first()
+    check_flight_columns(names or (), file)
+    return type_flights(found)
 
 
 def read_flights_csv(spark: SparkSession, paths: str | Iterable[str], infer: bool = False) -> DataFrame:
     """Flight CSV files with a header, typed by the declared layout.
 
     Cells are read as text and matched to the layout by header name, then
-    typed; ``NA`` becomes NULL. Each path (a file or a folder of files sharing
-    one header) is read with its own header and the paths are stacked by
-    column name, so yearly files whose columns come in another order still
-    line up. ``infer=True`` lets Spark infer types instead (one extra pass).
+    typed; ``NA`` becomes NULL. Each file, also those in a folder, is read with
+    its own header and stacked by column name, so files whose columns come in
+    another order line up. A header that lacks, adds or repeats a column fails
+    and names its file. ``infer=True`` lets Spark infer types instead (one extra
+    pass).
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return reduce(DataFrame.unionByName, [_read_csv_path(spark, p, infer) for p in paths])
+    files = sorted(spark.read.text(paths).inputFiles())
+    return reduce(DataFrame.unionByName, [_read_csv_file(spark, f, infer) for f in files])
 
 
 def write_flight_table(df: DataFrame, path: str, observation: Observation | None = None,
@@ -147,11 +156,6 @@ def read_flight_years(spark: SparkSession, path: str, years: Iterable[int]) -> D
     return read_flight_table(spark, path).where(F.col("Year").isin(years))
 
 
-def landed_schema():
-    """Declared schema of the landed flight records, for streaming sources."""
-    return LANDED_FLIGHT_SCHEMA
-
-
 def read_flight_year_files(spark: SparkSession, template: str, years: Iterable[int]) -> DataFrame:
     """One multi-path scan over yearly flight CSV files.
 

@@ -132,11 +132,9 @@ class _TreeBuilder(HTMLParser):
 
 
 def _body_rows(table: _Node) -> list[_Node]:
-    rows = []
-    for part in table.elements():
-        if part.tag == "tbody":
-            rows += [r for r in part.elements() if r.tag == "tr"]
-    return rows
+    """Rows of the table's bodies, or of the table itself if it has none."""
+    parts = [p for p in table.elements() if p.tag == "tbody"] or [table]
+    return [r for part in parts for r in part.elements() if r.tag == "tr"]
 
 
 def parse_report_rows(html: str) -> tuple[bool, list[tuple[str, str | None]]]:
@@ -223,7 +221,8 @@ def parse_weather_pages(tagged: DataFrame) -> DataFrame:
     slim = tagged.select(
         "url", F.unix_micros("fetched_at").alias("fetched_us"), "AirportCode", "Year", "html"
     )
-    parsed = slim.mapInPandas(_parse_batches, PARSED_PAGE_SCHEMA)
+    # Pages compress so well that one scan split can hold very many of them.
+    parsed = slim.repartition("url").mapInPandas(_parse_batches, PARSED_PAGE_SCHEMA)
     return parsed.select(
         "url", F.timestamp_micros("fetched_us").alias("fetched_at"),
         "AirportCode", "Year", "ok", "pos", "DateText", "Weather",
@@ -249,6 +248,12 @@ def failed_fetches(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("ok") & F.col("pos").isNull()).select("url", "fetched_at")
 
 
+def empty_reports(parsed: DataFrame) -> DataFrame:
+    """``url, fetched_at`` of fetches whose page has a report but no daily rows."""
+    return parsed.groupBy("url", "fetched_at").agg(
+        F.bool_or("ok").alias("ok"), F.count("pos").alias("rows")).where("ok AND rows = 0").select("url", "fetched_at")
+
+
 def extract_weather_pages(pages: DataFrame, stations: DataFrame,
                           years: Iterable[int] | None = None, keep_source: bool = False) -> DataFrame:
     """Daily weather rows from each URL's latest successful fetch.

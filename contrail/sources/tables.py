@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from multiprocessing.pool import ThreadPool
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,3 +16,36 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored Parquet table of a dataset folder."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def _file_status(spark: SparkSession, path: str):
+    """Status of ``path`` in whatever store holds it, or None if there is none."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.getFileStatus(place) if store.exists(place) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return _file_status(spark, path) is not None
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder of part files, not a single file."""
+    status = _file_status(spark, path)
+    return status is not None and status.isDirectory()
+
+
+def newest_version(spark: SparkSession, path: str) -> int:
+    """Number of the last completely written ``version=<n>`` folder in ``path``, or 0."""
+    version = 0
+    while path_exists(spark, f"{path}/version={version + 1}/_SUCCESS"):
+        version += 1
+    return version
+
+
+def part_columns(spark: SparkSession, files: Iterable[str]) -> dict[str, list[str]]:
+    """Column names of each Parquet file, from its footer. Spark itself takes the
+    columns of one file for all files of a folder."""
+    files = list(files)
+    with ThreadPool(16) as pool:
+        return dict(zip(files, pool.map(lambda f: spark.read.parquet(f).columns, files)))

@@ -10,7 +10,7 @@ from contrail.functions.clock import hhmm_difference
 from contrail.functions.flags import is_completed
 from contrail.operators import cleaning
 from contrail.operators.weather import join_origin_weather
-from contrail.sources.flights import read_flight_table
+from contrail.sources.flights import check_landed_files, read_flight_table
 from contrail.streaming.sinks import read_running_aggregate, start_append, start_running_aggregate
 
 ROUTE_KEYS = ["Origin", "Dest"]
@@ -20,8 +20,15 @@ WEATHER_KEYS = ["Weather"]
 
 def start_flight_ingest(typed_stream: DataFrame, table: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Append each typed flight row to the Year-partitioned table exactly once."""
-    return start_append(typed_stream, table, checkpoint, ["Year"], available_now)
+    """Append each typed flight row to the Year-partitioned table exactly once. A
+    file whose columns differ from the declared layout fails its batch."""
+    def check(batch: DataFrame) -> DataFrame:
+        files = [r[0] for r in batch.select("source_file").distinct().collect()]  # those of one batch
+        check_landed_files(batch.sparkSession, files)
+        return batch.drop("source_file")
+
+    rows = typed_stream.withColumn("source_file", F.col("_metadata.file_path"))
+    return start_append(rows, table, checkpoint, ["Year"], available_now, check)
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Exactly-once streaming sinks for appended rows and running aggregates.
 
-Appended rows go to Spark's file sink, whose metadata log commits each batch's
-files atomically; readers of the folder see only committed files.
+Appended rows of a micro-batch go to that batch's own partition, which a replay
+after a failure overwrites.
 
 Running aggregates keep their totals in the query's state store (restored from
 the checkpoint after a restart). Each micro-batch writes the keys it updated
@@ -19,14 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def start_append(stream: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
-                 available_now: bool = True) -> StreamingQuery:
-    """Append every row of ``stream`` to a Parquet folder exactly once."""
-    writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+def start_append(stream: DataFrame, path: str, checkpoint: str, partition_by: list[str],
+                 available_now: bool = True, check: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> StreamingQuery:
+    """Append every row of ``stream`` to a Parquet folder exactly once. ``check`` sees
+    each micro-batch first and may fail it or change its columns."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (check(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", *partition_by).parquet(path))
+
+    writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(path)
+    return writer.start()
 
 
 def _epoch_writer(path: str) -> Callable[[DataFrame, int], None]:

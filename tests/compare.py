@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("flights", "weather_raw", "weather_pages", "stations")
+TABLES = ("flights", "fleet_flights", "airports", "weather_raw", "weather_pages", "stations")
 
 
 def duck_rows(tables_dir: str, sql: str):

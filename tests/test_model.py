@@ -83,6 +83,22 @@ def test_fit_and_predict_are_consistent(spark, small_dir):
     pred = mj.predict_delays(spark, small_dir)
     assert pred.columns == ["label", "prediction"]
     assert pred.where(F.col("prediction").isNull()).count() == 0
+    # A prediction is the intercept plus each coefficient times its feature.
+    by_hand = F.lit(coefs["intercept"]) + sum(F.col(f"f_{i}") * coefs[name] for i, name in enumerate(ml.DELAY_FEATURES))
+    _, test = ml.split_train_test(inputs.rows)
+    expected = sorted((r[0], r[1]) for r in test.select("label", by_hand).collect())
+    got = sorted(map(tuple, pred.collect()))
+    assert len(got) == len(expected) and all(abs(x - y) < 1e-6 for a, b in zip(got, expected) for x, y in zip(a, b))
+
+
+def test_split_and_metrics_jobs(spark, small_dir):
+    sizes = {r["set"]: r["rows"] for r in mj.split_train_test(spark, small_dir).collect()}
+    n = mj.prepare(spark, small_dir).rows.count()
+    assert sizes["train"] + sizes["test"] == n and abs(sizes["train"] / n - 0.8) <= 4 * (0.16 / n) ** 0.5
+    row, pred = mj.regression_metrics(spark, small_dir).first(), mj.predict_delays(spark, small_dir).toPandas()
+    error, spread = pred.label - pred.prediction, pred.label - pred.label.mean()
+    assert row["n"] == len(pred) == sizes["test"]
+    assert abs(row["r2"] - (1 - (error**2).sum() / (spread**2).sum())) < 1e-9 and abs(row["mae"] - error.abs().mean()) < 1e-9
 
 
 def test_origin_index_model_holds_out_well(spark, small_dir):

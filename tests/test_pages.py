@@ -107,14 +107,14 @@ def test_merge_prefers_pages_and_is_idempotent(spark, stored, scratch):
         "idx bigint, Year int, DateText string, AirportCode string, Weather string",
     )
     path = os.path.join(scratch, "daily")
-    pj.upsert_into(spark, path, weather.raw_daily_candidates(raw), exists=False)
-    first = spark.read.parquet(path)
+    pj.upsert_into(spark, path, weather.raw_daily_candidates(raw))
+    first = pj.read_daily_table(spark, path)
     assert {(r["DayOfMonth"], r["Weather"]) for r in first.collect()} == {(1, "Rain"), (3, "Haze")}
     page_rows = weather.page_daily_candidates(pg.extract_weather_pages(pages, stations, keep_source=True))
-    pj.upsert_into(spark, path, page_rows, exists=True)
-    merged = sorted(tuple(r) for r in spark.read.parquet(path).drop("fetched_at").collect())
-    pj.upsert_into(spark, path, page_rows, exists=True)
-    again = sorted(tuple(r) for r in spark.read.parquet(path).drop("fetched_at").collect())
+    pj.upsert_into(spark, path, page_rows)
+    merged = sorted(tuple(r) for r in pj.read_daily_table(spark, path).drop("fetched_at").collect())
+    pj.upsert_into(spark, path, page_rows)
+    again = sorted(tuple(r) for r in pj.read_daily_table(spark, path).drop("fetched_at").collect())
     assert merged == again
     day1 = [r for r in merged if r[1] == 2004 and r[2] == 3 and r[3] == 1][0]
     assert day1[5] == "Rain, Fog" and day1[6] == "page"
@@ -204,3 +204,26 @@ def test_parser_agrees_with_brute_force_on_stored_pages(odd_dir):
         assert rows == _regex_rows(html)
         checked += 1
     assert checked > 0
+
+
+def test_a_table_without_a_body_still_gives_its_rows():
+    html = render([("Mon, Mar 1", "Rain"), (None, "Snow")])
+    bare = html.replace("<tbody>", "").replace("</tbody>", "")
+    assert pg.parse_report_rows(bare) == pg.parse_report_rows(html) == (True, [("Mon, Mar 1", "Rain")])
+
+
+def test_extraction_job_stores_rows_failures_and_empty_reports(spark, stored, scratch):
+    pages, stations = stored
+    url = "https://weather.example.com/h/s/111/2003/0/Historical"
+    empty = spark.createDataFrame([(url, render([]), dt.datetime(2009, 2, 2))], "url string, html string, fetched_at timestamp")
+    stations.write.parquet(f"{scratch}/some/stations.parquet")
+    pages.select(empty.columns).union(empty).write.parquet(f"{scratch}/some/weather_pages.parquet")
+    direct = pg.extract_weather_pages(pages, stations)
+    got = pj.extract_weather_pages(spark, f"{scratch}/some")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, direct.collect()), key=str)
+    base = os.path.dirname(os.path.dirname(os.path.dirname(got.inputFiles()[0])))
+    assert [r.url for r in spark.read.parquet(f"{base}/empty_reports").collect()] == [url]
+    assert spark.read.parquet(f"{base}/failed_fetches").count() == 1
+    stations.write.parquet(f"{scratch}/none/stations.parquet")
+    empty.limit(0).write.parquet(f"{scratch}/none/weather_pages.parquet")
+    assert pj.extract_weather_pages(spark, f"{scratch}/none").count() == 0

@@ -64,18 +64,14 @@ def test_union_years_keeps_repeats(spark, small_dir):
     assert stacked.count() == 2 * y3.count()
 
 
-def test_folder_with_mixed_header_orders_fails(spark, small_dir, scratch):
-    import pytest
-
+def test_folder_with_mixed_header_orders_loads_by_name(spark, small_dir, scratch):
     landed = read_flights(spark, small_dir).na.fill("NA").limit(20).toPandas()
     folder = os.path.join(scratch, "mixed")
     os.makedirs(folder)
     landed.to_csv(os.path.join(folder, "a.csv"), index=False)
     landed[list(reversed(FLIGHT_COLUMNS))].to_csv(os.path.join(folder, "b.csv"), index=False)
-    with pytest.raises(Exception):
-        from contrail.sources.flights import read_flights_csv
-
-        read_flights_csv(spark, folder).collect()
+    loaded, alone = read_flights_csv(spark, folder), read_flights_csv(spark, os.path.join(folder, "a.csv"))
+    assert loaded.count() == 40 and loaded.exceptAll(alone.union(alone)).count() == 0
 
 
 def test_weather_by_year_replaces_only_written_years(spark, scratch):
