@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from contrail.schemas import FLIGHT_COLUMNS
-from contrail.sources.flights import read_flight_year_files, read_flights, type_flights, union_years
+from contrail.sources.flights import read_flights_csv, read_flight_year_files, read_flights, type_flights, union_years
 from contrail.sources.weather import read_weather_folder, read_weather_raw_csv, union_weather
 
 
