@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.arrow_text import slices
-from contrail.llm.tokens import Encoder, read_tokenizer
+from contrail.llm.tokens import TEXT_BYTES, Encoder, read_tokenizer
 from contrail.session import ensure_checkpoint_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -102,7 +102,7 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[tuple[in
 def _pieces(tokenizer, capacity: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer.value)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_BYTES):
             ids, counts = encoder.encode(batch["text"], end)
             pieces = -(-counts // capacity)
             doc = np.repeat(np.arange(len(counts)), pieces)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.arrow_text import slices
-from contrail.llm.tokens import Encoder, read_tokenizer
+from contrail.llm.tokens import TEXT_BYTES, Encoder, read_tokenizer
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -112,7 +112,7 @@ def _encode_shards(tokenizer, shard_tokens: int, end: int):
             }], pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                            ("sizes", pa.list_(pa.int64())), ("planes", pa.list_(pa.binary()))]))
 
-        for batch in slices(batches, "text", 2 << 20):
+        for batch in slices(batches, "text", TEXT_BYTES):
             ids, counts = encoder.encode(batch["text"], end)
             held.append((ids, counts, batch["doc_id"].to_pylist()))
             size += len(ids)
