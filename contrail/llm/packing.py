@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.arrow_text import slices
-from contrail.llm.tokens import TEXT_BYTES, Encoder, read_tokenizer
+from contrail.llm.tokens import TEXT_BYTES, read_tokenizer, worker_encoder
 from contrail.session import ensure_checkpoint_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -101,7 +101,7 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[tuple[in
 
 def _pieces(tokenizer, capacity: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer.value)
+        encoder = worker_encoder(tokenizer)
         for batch in slices(batches, "text", TEXT_BYTES):
             ids, counts = encoder.encode(batch["text"], end)
             pieces = -(-counts // capacity)
@@ -124,7 +124,7 @@ def token_pieces(docs: DataFrame, capacity: int = 1024, tokenizer: str | None =
     """``doc_id, piece, start, length, ids_crc32`` of each document's tokens with
     the ``end`` token: one piece, or pieces of ``capacity`` tokens after a first
     one that may be shorter."""
-    text = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))  # a file of a few MB
+    text = docs.sparkSession.sparkContext.broadcast({"tokenizer": read_tokenizer(tokenizer)})  # a file of a few MB
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
         _pieces(text, capacity, end), "doc_id long, piece int, start long, length long, ids_crc32 long")
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.arrow_text import slices
-from contrail.llm.tokens import TEXT_BYTES, Encoder, read_tokenizer
+from contrail.llm.tokens import TEXT_BYTES, read_tokenizer, worker_encoder
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -102,7 +102,7 @@ def _encode_shards(tokenizer, shard_tokens: int, end: int):
         from pyspark import TaskContext
 
         part, shard = TaskContext.get().partitionId(), 0
-        encoder, held, size = Encoder(tokenizer.value), [], 0
+        encoder, held, size = worker_encoder(tokenizer), [], 0
 
         def row() -> pa.RecordBatch:
             ids = np.concatenate([x[0] for x in held])
@@ -132,7 +132,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str | None = None,
     Null texts count as empty: the end token alone. Rows without ``doc_id`` come
     first; repeated rows are stored as often as they occur.
     """
-    text = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))  # a file of a few MB
+    text = docs.sparkSession.sparkContext.broadcast({"tokenizer": read_tokenizer(tokenizer)})  # a file of a few MB
     (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
         .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
