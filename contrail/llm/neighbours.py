@@ -11,7 +11,6 @@ product is the smallest distance.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
