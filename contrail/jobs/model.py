@@ -6,10 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.jobs.flights import CLEAN_MODEL_FLIGHTS_SQL
+from contrail.jobs.pages import build_daily_weather_table
 from contrail.operators import cleaning
 from contrail.operators import model as ml
+from contrail.operators import weather_model as wm
+from contrail.operators.weather import daily_conditions
 from contrail.session import ensure_checkpoint_dir, run_dir
 from contrail.sources.flights import read_typed_flights
 
@@ -151,3 +155,26 @@ def reference_origin_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     among the features, and report split sizes and hold-out metrics."""
     return _train_and_report(spark, tables_dir, "Origin2", ml.ORIGIN_FEATURES, "origin_model")
 
+
+def train_weather_delay_model(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Predict arrival delay from the schedule and the weather at both ends, and test
+    it on the latest year.
+
+    The model is fitted on all earlier years and saved, with its lists of categories
+    and conditions, in the new folder ``target``. One row: the sizes of both sets, the
+    errors on the latest year and that of predicting the mean. Errors are null if
+    there is only one year.
+    """
+    ensure_checkpoint_dir(spark)
+    conditions = daily_conditions(build_daily_weather_table(spark, tables_dir))
+    rows = wm.weather_model_rows(read_typed_flights(spark, tables_dir), conditions).checkpoint()
+    years = rows.groupBy("Year").agg(F.count("*").alias("n"), F.sum("label").alias("total")).orderBy("Year").collect()
+    train_rows, test_rows = sum(y["n"] for y in years[:-1]), sum(y["n"] for y in years[-1:])
+    errors = (None, None, None)
+    if train_rows:
+        model = wm.fit_weather_model(rows.where(F.col("Year") < years[-1]["Year"]))
+        model.save(target or run_dir(spark, "weather_delay_model"))
+        test = model.transform(rows.where(F.col("Year") == years[-1]["Year"]))
+        errors = wm.prediction_errors(test, sum(y["total"] for y in years[:-1]) / train_rows).first()
+    return spark.createDataFrame([(train_rows, test_rows, *errors)],
+                                 "train_rows bigint, test_rows bigint, rmse double, mae double, baseline_rmse double")

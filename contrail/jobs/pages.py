@@ -124,6 +124,39 @@ def flight_weather_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather.enrich_with_weather(completed, daily)
 
 
+def weather_disruption_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weather condition at the departure airport, how often flights are
+    cancelled or leave late, beside all flights without that condition."""
+    return weather.disruption_risk(
+        read_typed_flights(spark, tables_dir), weather.daily_conditions(build_daily_weather_table(spark, tables_dir)))
+
+
+# Over ``flights`` and ``daily_weather``, the merged daily weather table.
+WEATHER_DISRUPTION_RISK_SQL = """WITH days AS (
+  SELECT AirportCode, CASE WHEN Month = 12 THEN Year - 1 ELSE Year END AS y, Month AS m, DayOfMonth AS d,
+    list_filter(list_transform(string_split(coalesce(Weather, ''), ','), lambda p: trim(p, E' \t\r\n\u00a0')), lambda p: p <> '') AS listed
+  FROM daily_weather
+), f AS (
+  SELECT listed, Cancelled = 1 AS gone,
+    CASE WHEN Cancelled = 0 AND Diverted = 0 AND regexp_full_match(DepDelay, '[+-]?[0-9]+') THEN CAST(DepDelay AS INTEGER) > 0 END AS late
+  FROM flights JOIN days ON AirportCode = Origin AND y = flights.Year AND m = flights.Month AND d = flights.DayofMonth
+), c AS (SELECT DISTINCT unnest(listed) AS Weather FROM f)
+SELECT Weather, count(*) FILTER (list_contains(listed, Weather)) AS flights,
+  avg(gone::INT) FILTER (list_contains(listed, Weather)) AS cancelled_share,
+  avg(late::INT) FILTER (list_contains(listed, Weather)) AS late_share,
+  count(*) FILTER (NOT list_contains(listed, Weather)) AS other_flights,
+  avg(gone::INT) FILTER (NOT list_contains(listed, Weather)) AS other_cancelled_share,
+  avg(late::INT) FILTER (NOT list_contains(listed, Weather)) AS other_late_share
+FROM c, f GROUP BY Weather"""
+
+
+def weather_fetch_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather pages that the flights need but that are missing, failed or empty, with
+    the number of flights that need each."""
+    pages, stations = _pages(spark, tables_dir)
+    return pg.pages_to_fetch(read_table(spark, tables_dir, "flights"), stations, read_table(spark, tables_dir, "weather_raw"), pages)
+
+
 __all__ = [
     "build_daily_weather_table",
     "combine_weather_files",
@@ -133,4 +166,6 @@ __all__ = [
     "tag_weather_pages",
     "upsert_into",
     "upsert_weather_daily",
+    "weather_disruption_risk",
+    "weather_fetch_worklist",
 ]

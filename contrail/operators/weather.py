@@ -9,7 +9,7 @@ when it is not. Flights are filtered to weather-delayed rows before the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.clock import departure_band
@@ -56,6 +56,49 @@ def weather_tokens(daily: DataFrame, trim: bool = False) -> DataFrame:
     return out
 
 
+def daily_conditions(daily: DataFrame) -> DataFrame:
+    """``AirportCode, Year, Month, DayofMonth, conditions`` of the merged daily
+    weather: each day's different conditions without outer white space.
+
+    Winter listings carry the year they end in, so December days get the year
+    before, as flights have it. A day without weather text has no conditions.
+    """
+    pieces = F.transform(F.split("Weather", ",", -1), lambda p: F.regexp_replace(p, r"(?U)^\s+|\s+$", ""))
+    return daily.select(
+        "AirportCode", F.when(F.col("Month") == 12, F.col("Year") - 1).otherwise(F.col("Year")).alias("Year"), "Month",
+        F.col("DayOfMonth").alias("DayofMonth"),
+        F.coalesce(F.array_distinct(F.array_remove(pieces, "")), F.array().cast("array<string>")).alias("conditions"))
+
+
+def disruption_risk(flights: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Per condition at the departure airport, how many flights left under it and the
+    shares cancelled and late, beside the same for all other flights.
+
+    ``flights`` are typed, with cancelled and diverted ones; those without daily
+    weather are left out. They are summed per airport and day before the join, so
+    a busy airport is no larger than any other.
+    """
+    flown = "Cancelled = 0 AND Diverted = 0 AND DepDelay IS NOT NULL"
+    counts = {"flights": F.count("*"), "cancelled": F.count_if(F.col("Cancelled") == 1),
+              "flown": F.count_if(F.expr(flown)), "late": F.count_if(F.expr(f"{flown} AND DepDelay > 0"))}
+    days = flights.groupBy(F.col("Origin").alias("AirportCode"), "Year", "Month", "DayofMonth").agg(
+        *(c.alias(name) for name, c in counts.items()))
+    # A null condition stands for all flights with weather.
+    sums = (
+        days.join(conditions, ["AirportCode", "Year", "Month", "DayofMonth"])
+        .withColumn("Weather", F.explode(F.array_append("conditions", F.lit(None).cast("string"))))
+        .groupBy("Weather").agg(*(F.sum(c).alias(c) for c in counts))
+    )
+    everything = F.max(F.when(F.col("Weather").isNull(), F.struct(*counts))).over(Window.partitionBy(F.lit(0)))
+    other = {c: F.col("everything")[c] - F.col(c) for c in counts}
+    # One row per condition text: few, however many flights there are.
+    return sums.withColumn("everything", everything).where("Weather IS NOT NULL").select(
+        "Weather", "flights", F.try_divide("cancelled", "flights").alias("cancelled_share"),
+        F.try_divide("late", "flown").alias("late_share"), other["flights"].alias("other_flights"),
+        F.try_divide(other["cancelled"], other["flights"]).alias("other_cancelled_share"),
+        F.try_divide(other["late"], other["flown"]).alias("other_late_share"))
+
+
 def _token_side(tokens: DataFrame) -> DataFrame:
     # Flight and weather tables both name a day column (DayofMonth vs
     # DayOfMonth), and column names resolve ignoring case; rename the weather

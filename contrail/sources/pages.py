@@ -20,10 +20,12 @@ from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.functions.dates import date_text_month
+
 # The parser below runs in Python workers. Serialise this module's functions
 # by value, so workers need only pandas and the standard library, not this
 # package on their path.
@@ -34,6 +36,8 @@ TABLE_CHILD_POSITION = 18
 TABLE_CLASS = "flex_center"
 URL_PATH_PATTERN = r"^/h/s/([^/]+)/([0-9]+)/([0-9]+)/Historical$"
 
+SITE = "https://weather.example.com"
+
 # Elements that never have content or an end tag.
 _VOID = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input",
                    "link", "meta", "param", "source", "track", "wbr"})
@@ -254,6 +258,41 @@ def empty_reports(parsed: DataFrame) -> DataFrame:
         F.bool_or("ok").alias("ok"), F.count("pos").alias("rows")).where("ok AND rows = 0").select("url", "fetched_at")
 
 
+def page_season(month: Column) -> Column:
+    """0 March to May, 1 June to August, 2 September to November, 3 December to February."""
+    return F.floor((month % 12) / 3 + 3).cast("int") % 4
+
+
+def pages_to_fetch(flights: DataFrame, stations: DataFrame, raw: DataFrame, pages: DataFrame, site: str = SITE) -> DataFrame:
+    """Weather pages that flights need at either end and that gave no daily rows.
+
+    ``url, AirportCode, Year, Season``, how many ``flights`` need the page, and the
+    ``reason``: ``missing`` if it was never fetched, ``failed`` if no fetch holds a
+    report, else ``empty``. Scraped rows of the same airport, year and season
+    (``raw``) do instead of a page. Airports without a station need none.
+    """
+    month = F.col("Month")
+    per_route = flights.groupBy("Year", "Month", "Origin", "Dest").agg(F.count("*").alias("flights"))
+    needed = (
+        per_route.withColumn("AirportCode", F.explode(F.array_distinct(F.array("Origin", "Dest"))))
+        .groupBy("AirportCode", (F.col("Year") + (month == 12).cast("int")).alias("Year"), page_season(month).alias("Season"))
+        .agg(F.sum("flights").alias("flights")).join(stations.select("AirportCode", "station_id"), "AirportCode")
+        .withColumn("url", F.format_string(f"{site}/h/s/%s/%d/%d/Historical", "station_id", "Year", "Season"))
+    )
+    scraped = raw.select("AirportCode", "Year", page_season(date_text_month(F.col("DateText"))).alias("Season"))
+    fetched = (
+        parse_weather_pages(tag_weather_pages(pages, stations))
+        .groupBy("url", "fetched_at").agg(F.bool_or("ok").alias("ok"), F.count("pos").alias("rows"))
+        .groupBy("url").agg(F.bool_or("ok").alias("ok"), F.max_by("rows", F.when(F.col("ok"), F.col("fetched_at"))).alias("rows"))
+    )
+    return (
+        needed.join(scraped, ["AirportCode", "Year", "Season"], "left_anti").join(fetched, "url", "left")
+        .where("rows IS NULL OR rows = 0")
+        .select("url", "AirportCode", "Year", "Season", "flights",
+                F.when(F.col("ok").isNull(), "missing").when(~F.col("ok"), "failed").otherwise("empty").alias("reason"))
+    )
+
+
 def extract_weather_pages(pages: DataFrame, stations: DataFrame,
                           years: Iterable[int] | None = None, keep_source: bool = False) -> DataFrame:
     """Daily weather rows from each URL's latest successful fetch.

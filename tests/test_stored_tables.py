@@ -101,3 +101,4 @@ def test_fleet_jobs_match_sql(spark, small_dir, odd_dir):
     for folder in (small_dir, odd_dir):
         assert_matches_sql(fleet.split_keyed_flights(spark, folder), folder, fleet.SPLIT_KEYED_FLIGHTS_SQL)
         assert_matches_sql(fleet.aircraft_turnaround(spark, folder), folder, fleet.AIRCRAFT_TURNAROUND_SQL)
+        assert_matches_sql(fleet.delay_chains(spark, folder), folder, fleet.DELAY_CHAINS_SQL)
