@@ -58,8 +58,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, n: int = 13, min
     known = windows.select(
         reduce(lambda other, k: F.when(F.col("length") == k, _hash(F.col("window"), F.lit(0), k)).otherwise(other),
                lengths, F.lit(None).cast("long")).alias("key"), "window", "items")
-    if sum(sizes.values()) <= BROADCAST_WINDOWS:
-        known = F.broadcast(known)
+    small = sum(sizes.values()) <= BROADCAST_WINDOWS
 
     text = docs.select("doc_id", F.xxhash64(F.col("text").cast("string")).alias("text_hash"),
                        words(F.col("text").cast("string")).alias("words"))
@@ -75,8 +74,14 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, n: int = 13, min
     else:
         places = places.select("*", F.inline(F.array(*(
             F.struct(F.lit(k).alias("length"), key(k).alias("key")) for k in lengths))))
-    same = F.slice("words", F.greatest("at", F.lit(0)) + 1, F.col("length")) == F.col("window")
-    found = places.join(known, "key", "left").where((F.col("at") < 0) | same)
+    own = F.slice("words", F.greatest("at", F.lit(0)) + 1, F.col("length"))
+    if small:
+        found = places.join(F.broadcast(known), "key", "left").where((F.col("at") < 0) | (own == F.col("window")))
+    else:  # shuffled by key: each place takes its own words only, and documents themselves stay out
+        kept = ["doc_id", "text_hash", "n_words", "at", "length"]
+        hits = places.where("key IS NOT NULL").select("key", *kept, own.alias("own")).join(known, "key").where("own = window")
+        found = places.where("at < 0").select(*kept, F.lit(None).cast(known.schema["items"].dataType).alias("items")).union(
+            hits.select(*kept, "items"))
     hit = F.when(F.col("at") >= 0, F.struct("at", (F.col("at") + F.col("length")).alias("end")))
     per_text = found.groupBy("doc_id", "text_hash").agg(
         F.max("n_words").cast("long").alias("n_words"), F.collect_set(hit).alias("hits"),

@@ -2,6 +2,9 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
+from contrail.llm import decontamination
 from contrail.llm.boilerplate import remove_boilerplate
 from contrail.llm.decontamination import contamination_report, remove_contaminated
 from contrail.llm.preferences import format_preferences
@@ -17,7 +20,9 @@ def windows(text):
     return {tuple(found[i : i + 13]) for i in range(max(1, len(found) - 12))} if found else set()
 
 
-def test_contamination_matches_a_search_window_by_window(spark):
+@pytest.mark.parametrize("broadcast_windows", [decontamination.BROADCAST_WINDOWS, -1])
+def test_contamination_matches_a_search_window_by_window(spark, monkeypatch, broadcast_windows):
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", broadcast_windows)
     item = some_words(30, seed=1)
     items = {1: " ".join(item), 2: "Só FEW words, é", 3: "", 4: None, 5: " ".join(item[:13]), 10: "... !"}
     filler = some_words(400, seed=2)
