@@ -1,4 +1,4 @@
-"""Removing boilerplate: lines that stand on many different sites.
+"""Removing boilerplate: lines that stand on several different sites.
 
 Each distinct line has a HyperLogLog sketch of the sites it stands on. Sketches
 merge in partial aggregation, so a line that is in a third of all documents is
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 #: log2 of a sketch's buckets, and four standard errors of its estimate.
 SKETCH_BITS = 10
 MARGIN = 4 * 1.04 / 2 ** (SKETCH_BITS / 2)
+#: Sites that make a line boilerplate. A collection may have few sites, and most copies
+#: of a passage may be on one of them, so a higher number would keep licence lines.
+MIN_SITES = 3
 
 
 def _lines(docs: DataFrame, *columns: Column | str) -> DataFrame:
@@ -24,7 +27,7 @@ def _lines(docs: DataFrame, *columns: Column | str) -> DataFrame:
     )
 
 
-def widespread_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
+def widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``line, first`` of the lines that stand on ``min_sites`` different values of
     ``source`` or more; ``first`` is the smallest ``(doc_id, at)`` that has it."""
     spread = _lines(docs, "doc_id", F.col("source").cast("string").alias("source")).groupBy("line").agg(
@@ -35,6 +38,7 @@ def widespread_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     exact = (
         _lines(docs, F.col("source").cast("string").alias("source")).select("line", "source")
         .join(spread.where(unsure).select("line"), "line", "left_semi")
+        .repartition("line", "source")  # lets Spark split the join's task of a very common line
         .groupBy("line", "source").agg(F.lit(1)).groupBy("line").agg(F.count("source").alias("n"))
         .where(F.col("n") >= min_sites).select("line")
     )
@@ -42,7 +46,7 @@ def widespread_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
         spread.join(exact, "line", "left_semi").select("line", "first"))
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` with every widespread line removed from all documents but the first
     that has it, and ``n_lines_removed``. All other lines, blank ones included,
     stay in their order.

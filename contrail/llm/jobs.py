@@ -22,7 +22,7 @@ from contrail.sources.tables import read_table
 
 
 def boilerplate_free_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents without the lines that stand on many different sites."""
+    """Documents without the lines that stand on several different sites."""
     ensure_checkpoint_dir(spark)
     return remove_boilerplate(read_table(spark, tables_dir, "documents"))
 

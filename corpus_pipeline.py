@@ -24,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove lines found on many sites, and documents that held nothing else."""
+    """Remove lines found on several sites, and documents that held nothing else."""
     ensure_checkpoint_dir(spark)
     return remove_boilerplate(docs).where("n_lines_removed = 0 OR trim(text) <> ''").select(docs.columns)
 

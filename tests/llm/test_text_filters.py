@@ -69,6 +69,18 @@ def test_lines_on_many_sites_stay_in_one_document_only(spark):
     assert remove_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_repeated_lines_on_a_few_of_the_sites_are_removed(spark):
+    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    passage = " ".join(some_words(60, seed=3))
+    texts = {i: f"own line {i}\nReleased under the MIT License." for i in range(10)}
+    texts |= {20 + i: f"own line {20 + i}\n{passage}" for i in range(20)} | {50 + i: "two sites only" for i in range(9)}
+    sources = {i: f"site{i % 8}" for i in range(10)} | {50 + i: f"site{i % 2}" for i in range(9)}
+    sources |= {20 + i: f"site{max(0, i - 17)}" for i in range(20)}  # most copies on one site
+    rows = {r.doc_id: r.text for r in remove_boilerplate(documents(spark, texts, sources)).collect()}
+    firsts = {0, 20, *range(50, 59)}
+    assert rows == {i: text if i in firsts else f"own line {i}" for i, text in texts.items()}
+
+
 def test_preferences_render_the_shared_turns_once(spark):
     # Chat turns made up for this test.
     schema = "pair_id long, turn int, role string, text string, block int"
