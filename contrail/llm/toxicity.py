@@ -81,7 +81,7 @@ def log_odds(scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndar
         forward[:, t] = scores[:, t] + np.log((enter + hold * odds) / (stay + leave * odds))
     for t in range(scores.shape[1] - 2, -1, -1):
         odds = np.exp(np.minimum(scores[:, t + 1] + backward[:, t + 1], 50))
-        backward[:, t] = np.log((leave + hold * odds) / (stay + enter * odds))
+        backward[:, t] = np.where(np.isneginf(scores[:, t + 1]), 0, np.log((leave + hold * odds) / (stay + enter * odds)))
     return forward, backward
 
 

@@ -3,12 +3,13 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from contrail.llm.jobs import document_quality, document_toxicity
 from contrail.llm.neighbours import nearest_neighbours
 from contrail.llm.quality import score_quality, train_quality
-from contrail.llm.toxicity import log_odds, remove_toxic, score_toxicity, train_toxicity
+from contrail.llm.toxicity import ToxicityField, log_odds, marginals, remove_toxic, score_toxicity, train_toxicity
 from tests.conftest import data_root
 from tests.llm.rows import documents
 
@@ -60,6 +61,14 @@ def test_log_odds_equal_a_sum_over_all_taggings():
     assert np.allclose((forward + backward)[0], np.log(weight[:, 1] / weight[:, 0]))
 
 
+def test_a_texts_score_does_not_depend_on_the_texts_beside_it():
+    field = ToxicityField(pa.array(["vile"]), np.array([4.5]), -4.0, np.array([[0.5, -1.0], [-1.0, 1.0]]))
+    text = "one two three four vile"  # made up
+    alone, beside = marginals(pa.array([text]), field), marginals(pa.array([text, text + " five six"]), field)
+    assert np.isclose(alone[0][0], beside[0][0], rtol=1e-12)
+    assert alone[1][0] == beside[1][0]
+
+
 def test_quality_scores_awkward_texts(spark):
     docs = documents(spark, {i: t for i, t in CLEAN.items()} | {100 + i: t.upper() + " $$$" for i, t in CLEAN.items()} | ODD)
     labels = spark.createDataFrame([(i, 1) for i in CLEAN] + [(100 + i, 0) for i in CLEAN], "doc_id long, quality int")
