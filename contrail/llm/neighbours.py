@@ -55,7 +55,8 @@ class VantageTree:
 
 
 class _Best:
-    """The k best ids and scores of each query so far, ties to the smaller id."""
+    """The k best ids and scores of each query so far, ties to the smaller id. Queries
+    have length 1."""
 
     def __init__(self, queries: np.ndarray, own: np.ndarray, k: int):
         self.queries, self.own, self.k = queries, own, k
@@ -63,7 +64,9 @@ class _Best:
         self.scores = np.full((len(queries), k), -np.inf)
 
     def offer(self, who: np.ndarray, vectors: np.ndarray, ids: np.ndarray) -> None:
-        scores = np.round(self.queries[who] @ vectors.T, 12)  # equal vectors tie, however they were multiplied
+        length = np.maximum(np.linalg.norm(vectors, axis=1), np.finfo(float).tiny)
+        # Equal vectors tie, however they were multiplied; rounded cosines keep short vectors apart.
+        scores = np.round(self.queries[who] @ vectors.T / length, 12) * length
         scores[self.own[who][:, None] == ids] = -np.inf
         better = (scores >= self.scores[who, -1:]).any(axis=1)
         who, scores = who[better], scores[better]
@@ -78,17 +81,20 @@ def search(tree: VantageTree, vectors: np.ndarray, ids: np.ndarray, queries: np.
     """Ids and scores of the ``k`` vectors with the largest inner products. Every
     query first looks into the leaf it falls in, then into all that its bounds allow.
     ``length`` is that of all vectors with their last coordinate."""
+    largest = np.abs(queries).max(axis=1, keepdims=True)  # its square may be too small or large for a float
+    queries = queries / largest
+    size = np.linalg.norm(queries, axis=1, keepdims=True)
+    queries, size = queries / size, size * largest
     best, everyone = _Best(queries, own, k), np.arange(len(queries))
-    size = np.linalg.norm(queries, axis=1)
     vectors, ids = vectors[tree.order], ids[tree.order]
 
-    def away(who, score):  # distance of a query, scaled to the vectors' length, from a vector with this score
-        return np.sqrt(np.maximum(0, 2 * length**2 - 2 * score * length / size[who]))
+    def away(score):  # distance of a query, scaled to the vectors' length, from a vector with this score
+        return np.sqrt(np.maximum(0, 2 * length**2 - 2 * score * length))
 
     bounds = {(0, len(ids)): np.zeros(len(queries))}  # least distance of anything in a subtree
     home = {(0, len(ids)): everyone}
     for a, mid, b, radius in tree.nodes:
-        d = away(everyone, queries @ vectors[a])
+        d = away(queries @ vectors[a])
         least, here = bounds.pop((a, b)), home.pop((a, b))
         bounds[a + 1, mid], bounds[mid, b] = np.maximum(least, d - radius), np.maximum(least, radius - d)
         home[a + 1, mid], home[mid, b] = here[d[here] <= radius], here[d[here] > radius]
@@ -99,12 +105,12 @@ def search(tree: VantageTree, vectors: np.ndarray, ids: np.ndarray, queries: np.
     for i in range(0, len(points), LEAF):
         best.offer(everyone, vectors[points[i : i + LEAF]], ids[points[i : i + LEAF]])
     for a, b in tree.leaves:
-        reach = away(everyone, np.where(np.isfinite(best.scores[:, -1]), best.scores[:, -1], -length * size))
-        who = np.flatnonzero(bounds[a, b] * slack <= reach + 1e-6)
+        reach = away(np.where(np.isfinite(best.scores[:, -1]), best.scores[:, -1], -length))
+        who = np.flatnonzero(bounds[a, b] * slack <= reach + 1e-6 * length)
         who = np.setdiff1d(who, home[a, b], assume_unique=True)
         if len(who) and b > a:
             best.offer(who, vectors[a:b], ids[a:b])
-    return best.ids, best.scores
+    return best.ids, best.scores * size
 
 
 def _matrix(column: pa.Array) -> np.ndarray:

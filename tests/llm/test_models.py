@@ -94,3 +94,16 @@ def test_neighbours_equal_a_full_search(spark):
         expected |= {(q, rank + 1): i for rank, i in enumerate(order)}
     assert {(r.query_id, r["rank"]): r.vec_id for r in got} == expected
     assert nearest_neighbours(vectors.limit(0), vectors).count() == 0
+
+
+def test_short_vectors_find_their_true_neighbours(spark):
+    points = np.random.default_rng(5).normal(size=(600, 8))
+    lengths = np.where(np.arange(600) < 300, 1e-13, 1.0)  # short vectors among long ones
+    schema = "vec_id long, embedding array<double>"
+    for vectors, asked in ((points, points[:9] * 1e-12), (points * 1e-9, points[:9] * 1e-9), (points * lengths[:, None], points[:9])):
+        got = nearest_neighbours(spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(vectors)], schema),
+                                 spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(asked)], schema), k=400).collect()
+        scores = asked @ vectors.T
+        expected = {(q, rank + 1): i for q in range(9)
+                    for rank, i in enumerate([i for i in np.argsort(-scores[q]) if i != q][:400])}
+        assert {(r.query_id, r["rank"]): r.vec_id for r in got} == expected
