@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from contrail.llm.boilerplate import remove_boilerplate
 from contrail.llm.decontamination import contamination_report
 from contrail.llm.labelled import fold
+from contrail.llm.licenses import scan_licenses
 from contrail.llm.near_duplicates import near_duplicate_groups
 from contrail.llm.neighbours import nearest_neighbours
 from contrail.llm.packing import pack_documents
@@ -76,3 +77,14 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens."""
     return pack_documents(read_table(spark, tables_dir, "documents"), capacity=1024)
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences and rights notices of each document: ``doc_id, n_words``, the number of
+    places of the known phrases with the first and last word where one starts, the labels
+    of the phrases and of all findings, a ``score`` and the ``signatures`` found."""
+    labels = lambda *lists: F.array_join(F.array_sort(F.array_distinct(F.concat(*(F.col(f"{x}.label") for x in lists)))), ",")
+    return scan_licenses(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min("phrases.start").alias("first_word"),
+        F.array_max("phrases.start").alias("last_word"), labels("phrases").alias("base_labels"),
+        labels("phrases", "signatures").alias("labels"), "score", "signatures")
