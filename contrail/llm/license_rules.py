@@ -310,7 +310,7 @@ SIGNATURES = """
 4 ip-notice intellectual property of
 
 @ trademark
-4 trademark (is|are) (a )?(registered )?trademarks? of
+4 trademark (is|are) (a )?(registered )?trademark of
 
 @ trademarks
 4 trademark (is|are) (registered )?trademarks of
