@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.arrow_text import slices
-from contrail.llm.tokens import Encoder, read_tokenizer
+from contrail.llm.tokens import read_tokenizer, worker_encoder
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -79,7 +79,7 @@ def edited(text: str, leaf_chars: list[int], tree: np.ndarray, start: int, lengt
 
 def _index(tokenizer):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer.value)
+        encoder = worker_encoder(tokenizer)
         for batch in slices(batches, "text"):
             leaves = [LEAF.findall(t) for t in pc.fill_null(batch["text"], "").to_pylist()]
             _, counts = encoder.encode(pa.array([x for t in leaves for x in t], pa.string()))
@@ -95,7 +95,7 @@ def index_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """``doc_id, text, leaf_chars, tree`` of each row of ``docs(doc_id, text, ...)``, and
     its ``edits`` if it has such a column. ``tree[1]`` is the number of tokens; a
     null or empty text has none and no leaves."""
-    shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))  # a file of a few MB
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": read_tokenizer(tokenizer)})  # a file of a few MB
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        *(["edits"] if "edits" in docs.columns else []))
     more = "".join(f", {f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[2:])
@@ -104,7 +104,7 @@ def index_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
 def _edit(tokenizer):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer.value)
+        encoder = worker_encoder(tokenizer)
 
         def count(leaves: list[str]) -> list[int]:
             return [len(x) for x in encoder.whole(leaves)] if leaves else []
@@ -135,6 +135,6 @@ def apply_edits(index: DataFrame, tokenizer: str | None = None) -> DataFrame:
     Places are in characters of the text as the edits before left it, and those
     beyond its end mean its end. Edits that are null or have no start change nothing.
     """
-    shared = index.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
+    shared = index.sparkSession.sparkContext.broadcast({"tokenizer": read_tokenizer(tokenizer)})
     return index.select("doc_id", "text", "leaf_chars", "tree", "edits").mapInArrow(
         _edit(shared), INDEX + ", n_tokens_before long, n_tokens long, n_chars_encoded long")

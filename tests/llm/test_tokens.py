@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+from tokenizers import Tokenizer
 
 from contrail.llm.packing import fix_dominating, pack_documents, plan_sequences
 from contrail.llm.token_counts import apply_edits, index_tokens
@@ -20,8 +21,9 @@ TEXTS = {
 
 
 def whole(texts):
-    """Each text encoded on its own, with the end token."""
-    return [[*ids, 2] for ids in Encoder(read_tokenizer()).whole([t or "" for t in texts])]
+    """Each text encoded on its own by the tokenizer library, with the end token."""
+    tokenizer = Tokenizer.from_str(read_tokenizer())
+    return [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
 
 
 def crc(ids):
