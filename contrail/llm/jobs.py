@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm.alignment import align_tokenizers
 from contrail.llm.boilerplate import remove_boilerplate
 from contrail.llm.decontamination import contamination_report
 from contrail.llm.labelled import fold
@@ -88,3 +89,8 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min("phrases.start").alias("first_word"),
         F.array_max("phrases.start").alias("last_word"), labels("phrases").alias("base_labels"),
         labels("phrases", "signatures").alias("labels"), "score", "signatures")
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and a SentencePiece model align in each document."""
+    return align_tokenizers(read_table(spark, tables_dir, "documents"))
