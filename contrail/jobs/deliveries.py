@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from contrail.functions.flags import is_completed
 from contrail.schemas import TYPED_FLIGHT_SCHEMA
 from contrail.sources.flights import read_flight_table, type_flights, write_flight_table
-from contrail.sources.tables import newest_version
+from contrail.sources.tables import newest_version, next_version
 
 YEARS_SCHEMA = "Year int, folder string"
 SUMMARY_SCHEMA = ("Year int, Month int, Origin string, Dest string, flights bigint, completed bigint, "
@@ -41,18 +41,19 @@ def _years(spark: SparkSession, target: str) -> dict[int, str]:
 
 def deliver_flights(landed: DataFrame, target: str) -> None:
     """Replace the years of ``landed``, flights in the public layout, in the table at
-    ``target``. Other years stay; the same delivery again changes nothing. One
-    delivery at a time may write to a table."""
-    spark, folder = landed.sparkSession, uuid.uuid4().hex
-    write_flight_table(type_flights(landed), f"{target}/flights/{folder}")
+    ``target``. Other years stay; the same delivery again changes nothing. A delivery
+    with a flight of no year is refused. One delivery at a time may write to a table."""
+    spark, folder, flights = landed.sparkSession, uuid.uuid4().hex, type_flights(landed)
+    if not flights.where("Year IS NULL").isEmpty():
+        raise ValueError("delivery refused: it has flights without a readable Year")
+    write_flight_table(flights, f"{target}/flights/{folder}")
     # Read by the year folders just written: no files, no years.
     flights = read_flight_table(spark, f"{target}/flights/{folder}")
     summarise_routes(flights).write.parquet(f"{target}/summary/{folder}")
     delivered = spark.read.schema(SUMMARY_SCHEMA).parquet(f"{target}/summary/{folder}").select("Year").distinct().collect()
     years = _years(spark, target) | {r["Year"]: folder for r in delivered}
-    version = newest_version(spark, f"{target}/years") + 1
-    spark.createDataFrame(sorted(years.items()), YEARS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        f"{target}/years/version={version}")
+    version = next_version(spark, f"{target}/years")
+    spark.createDataFrame(sorted(years.items()), YEARS_SCHEMA).coalesce(1).write.parquet(f"{target}/years/version={version}")
 
 
 def _stored(spark: SparkSession, target: str, kind: str, read, schema) -> DataFrame:

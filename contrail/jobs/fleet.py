@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from contrail.functions.numbers import whole_int
+from contrail.operators.model import split_train_test
 from contrail.schemas import FLIGHT_COLUMNS
 from contrail.sources.tables import read_table
 
@@ -18,8 +19,12 @@ def split_keyed_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     where the first of them goes, so later records never move an earlier one."""
     flights = read_table(spark, tables_dir, "fleet_flights").where("Cancelled = 0 AND Diverted = 0").where(
         whole_int(F.col("ArrDelay")).isNotNull())
-    first = F.min("record_id").over(Window.partitionBy(*FLIGHT_COLUMNS))
-    return flights.select("record_id", F.when(first % 100 < 80, "train").otherwise("test").alias("set"))
+    flight = F.struct(*FLIGHT_COLUMNS).alias("flight")  # as one value, missing fields are equal
+    copied = flights.groupBy(flight).agg(F.min("record_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    keyed = flights.select("record_id", flight).join(copied, "flight", "left").select(
+        "record_id", F.coalesce("first", "record_id").alias("key"))
+    train, test = split_train_test(keyed, key="key")
+    return train.select("record_id", F.lit("train").alias("set")).union(test.select("record_id", F.lit("test")))
 
 
 SPLIT_KEYED_FLIGHTS_SQL = f"""SELECT record_id,

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from contrail.operators import cleaning, weather
 from contrail.session import run_dir
 from contrail.sources import pages as pg
-from contrail.sources.flights import read_typed_flights
-from contrail.sources.tables import newest_version, read_table
+from contrail.sources.flights import read_flights, read_typed_flights
+from contrail.sources.tables import newest_version, next_version, read_table
 from contrail.sources.weather import (
     read_weather_by_year,
     read_weather_combined,
@@ -91,7 +91,7 @@ def upsert_into(spark: SparkSession, path: str, candidates: DataFrame) -> None:
     turn to it once it is complete, so a failure midway loses nothing.
     """
     merged = weather.merge_daily_weather(candidates, read_daily_table(spark, path))
-    merged.write.mode("overwrite").parquet(f"{path}/version={newest_version(spark, path) + 1}")
+    merged.write.parquet(f"{path}/version={next_version(spark, path)}")
 
 
 def build_daily_weather_table(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -154,7 +154,7 @@ def weather_fetch_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weather pages that the flights need but that are missing, failed or empty, with
     the number of flights that need each."""
     pages, stations = _pages(spark, tables_dir)
-    return pg.pages_to_fetch(read_table(spark, tables_dir, "flights"), stations, read_table(spark, tables_dir, "weather_raw"), pages)
+    return pg.pages_to_fetch(read_flights(spark, tables_dir), stations, read_table(spark, tables_dir, "weather_raw"), pages)
 
 
 __all__ = [

@@ -17,18 +17,20 @@ from contrail.jobs.base_sql import ANALYSIS_CLEAN
 from contrail.session import run_dir
 from contrail.sources.tables import is_folder, table_path
 from contrail.streaming import jobs as sj
-from contrail.streaming.sources import typed_flight_stream
-
+from contrail.streaming.sources import landed_file_check, typed_flight_stream
 
 #: Part files that one micro-batch takes at most.
 FILES_PER_BATCH = 500
 
 
-def _flights_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The flights table as a stream, be it a folder of part files or one file."""
+def _landed(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """Folder and file names of the flights table, be it a folder of part files or one file."""
     path = table_path(tables_dir, "flights")
-    folder, files = (path, "*") if is_folder(spark, path) else (tables_dir, "flights.parquet")
-    return typed_flight_stream(spark, folder, file_glob=files, max_files_per_trigger=FILES_PER_BATCH)
+    return (path, "*") if is_folder(spark, path) else (tables_dir, "flights.parquet")
+
+
+def _flights_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return typed_flight_stream(spark, *_landed(spark, tables_dir), max_files_per_trigger=FILES_PER_BATCH)
 
 
 def streaming_flight_ingest(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -41,7 +43,8 @@ def streaming_flight_ingest(spark: SparkSession, tables_dir: str, target: str |
 def streaming_route_delay(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Maintain per-route gap counts and means as flights stream in."""
     base = target or run_dir(spark, "stream_route_delay")
-    sj.start_route_delay(_flights_stream(spark, tables_dir), f"{base}/sink", f"{base}/checkpoint").awaitTermination()
+    sj.start_route_delay(_flights_stream(spark, tables_dir), f"{base}/sink", f"{base}/checkpoint",
+                         check=landed_file_check(spark, *_landed(spark, tables_dir))).awaitTermination()
     return sj.read_route_delay(spark, f"{base}/sink")
 
 
@@ -52,7 +55,8 @@ FROM ({ANALYSIS_CLEAN}) GROUP BY Origin, Dest"""
 def streaming_airport_daily_delays(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Maintain the daily operations summary per airport as flights stream in."""
     base = target or run_dir(spark, "stream_airport_daily")
-    sj.start_airport_daily(_flights_stream(spark, tables_dir), f"{base}/sink", f"{base}/checkpoint").awaitTermination()
+    sj.start_airport_daily(_flights_stream(spark, tables_dir), f"{base}/sink", f"{base}/checkpoint",
+                         check=landed_file_check(spark, *_landed(spark, tables_dir))).awaitTermination()
     return sj.read_airport_daily(spark, f"{base}/sink")
 
 
@@ -63,7 +67,8 @@ def streaming_origin_weather_impact(spark: SparkSession, tables_dir: str, target
     """Maintain the per-condition origin-weather impact report as flights stream in."""
     base = target or run_dir(spark, "stream_weather_impact")
     q = sj.start_origin_weather_impact(
-        _flights_stream(spark, tables_dir), wj.tokens(spark, tables_dir), f"{base}/sink", f"{base}/checkpoint"
+        _flights_stream(spark, tables_dir), wj.tokens(spark, tables_dir), f"{base}/sink", f"{base}/checkpoint",
+        check=landed_file_check(spark, *_landed(spark, tables_dir)),
     )
     q.awaitTermination()
     return sj.read_origin_weather_impact(spark, f"{base}/sink")

@@ -112,14 +112,21 @@ def feature_table(rows: DataFrame, n_features: int) -> DataFrame:
     return assembled.select("label", vector_to_array("features").alias("features"))
 
 
-def split_train_test(rows: DataFrame, weights=SPLIT_WEIGHTS, seed: int = SPLIT_SEED):
-    """Seeded random split into (train, test); each row lands in exactly one.
+def split_train_test(rows: DataFrame, weights=SPLIT_WEIGHTS, seed: int = SPLIT_SEED, key: str | None = None):
+    """Random split into (train, test); each row lands in exactly one.
+
+    With ``key``, a column of whole numbers, rows are dealt by its last two digits:
+    equal keys stay together, however the rows are stored. Rows without a key are
+    training rows. Otherwise the split is seeded.
 
     The random numbers depend on the partitions and their order, so callers
     checkpoint what ``rows`` reads: both sets, and a recomputation after a lost
     executor, then see the same numbers, and nothing is sorted.
     """
     share = weights[0] / sum(weights)
+    if key is not None:
+        train = F.coalesce(F.pmod(F.col(key), F.lit(100)) < round(100 * share), F.lit(True))
+        return rows.where(train), rows.where(~train)
     return rows.where(F.rand(seed) < share), rows.where(F.rand(seed) >= share)
 
 

@@ -21,13 +21,14 @@ ENDS = ("Origin", "Dest")
 
 def weather_model_rows(flights: DataFrame, conditions: DataFrame) -> DataFrame:
     """``Year``, ``label`` (arrival delay) and the facts known before departure of each
-    completed flight, with the day's conditions at both ends.
+    completed flight, with the day's conditions at both ends. Flights that lack one of
+    these facts are left out.
 
     Every list starts with an empty text, so that a vocabulary is never empty. As
     all rows have it, it carries no weight in the regression.
     """
     rows = completed_flights(flights).where("ArrDelay IS NOT NULL").select(
-        "Year", *SCHEDULE, *CATEGORIES, F.col("ArrDelay").cast("double").alias("label"))
+        "Year", *SCHEDULE, *CATEGORIES, F.col("ArrDelay").cast("double").alias("label")).dropna()
     for end in ENDS:
         rows = rows.join(conditions.withColumnsRenamed({"AirportCode": end, "conditions": f"{end}Weather"}),
                          [end, "Year", "Month", "DayofMonth"], "left")

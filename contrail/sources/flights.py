@@ -8,11 +8,13 @@ missing, extra or renamed column fails the job instead of shifting values.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contrail.functions.numbers import is_whole_number, whole_int
 from contrail.schemas import (
@@ -20,7 +22,7 @@ from contrail.schemas import (
     FLIGHT_TEXT_COLUMNS,
     TYPED_FLIGHT_SCHEMA,
 )
-from contrail.sources.tables import part_columns, table_path
+from contrail.sources.tables import first_lines, part_columns, table_path
 
 
 class FlightLayoutError(ValueError):
@@ -91,8 +93,11 @@ def check_landed_files(spark: SparkSession, files: Iterable[str]) -> None:
 
 
 def read_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ``flights`` table of a dataset folder, as landed."""
-    return read_landed_flights(spark, table_path(tables_dir, "flights"))
+    """The ``flights`` table of a dataset folder, as landed. Each of its files must have
+    the declared columns."""
+    flights = read_landed_flights(spark, table_path(tables_dir, "flights"))
+    check_landed_files(spark, flights.inputFiles())
+    return flights
 
 
 def read_typed_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,12 +105,15 @@ def read_typed_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return type_flights(read_flights(spark, tables_dir))
 
 
-def _read_csv_file(spark: SparkSession, file: str, infer: bool) -> DataFrame:
-    # Outer white space belongs to the text columns; the header is the file's own.
-    options = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    found = spark.read.options(**options, inferSchema=infer).csv(file)
-    names = spark.read.options(ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True).csv(file).first()
-    check_flight_columns(names or (), file)
+def _read_csv_files(spark: SparkSession, files: list[str], infer: bool) -> DataFrame:
+    """CSV files with one header in common."""
+    # Outer white space belongs to the text columns.
+    reader = spark.read.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    found = reader.csv(files)
+    if infer:
+        inferred = reader.option("inferSchema", True).csv(files).schema
+        kinds = [T.StructField(f.name, T.StringType() if f.name in FLIGHT_TEXT_COLUMNS else f.dataType) for f in inferred]
+        found = reader.schema(T.StructType(kinds)).option("enforceSchema", False).csv(files)
     return type_flights(found)
 
 
@@ -113,15 +121,18 @@ def read_flights_csv(spark: SparkSession, paths: str | Iterable[str], infer: boo
     """Flight CSV files with a header, typed by the declared layout.
 
     Cells are read as text and matched to the layout by header name, then
-    typed; ``NA`` becomes NULL. Each file, also those in a folder, is read with
-    its own header and stacked by column name, so files whose columns come in
-    another order line up. A header that lacks, adds or repeats a column fails
-    and names its file. ``infer=True`` lets Spark infer types instead (one extra
-    pass).
+    typed; ``NA`` becomes NULL. Files with the same header, also those in a folder,
+    are one scan, and the scans are stacked by column name, so files whose columns
+    come in another order line up. A header that lacks, adds or repeats a column
+    fails and names its file. ``infer=True`` lets Spark infer the types of the number
+    columns instead (one extra pass).
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    files = sorted(spark.read.text(paths).inputFiles())
-    return reduce(DataFrame.unionByName, [_read_csv_file(spark, f, infer) for f in files])
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file, line in sorted(first_lines(spark, spark.read.text([paths] if isinstance(paths, str) else list(paths)).inputFiles()).items()):
+        header = tuple(next(csv.reader([(line or "").removeprefix("\ufeff")]), ()))
+        check_flight_columns(header, file)
+        by_header.setdefault(header, []).append(file)
+    return reduce(DataFrame.unionByName, [_read_csv_files(spark, files, infer) for files in by_header.values()])
 
 
 def write_flight_table(df: DataFrame, path: str, observation: Observation | None = None,

@@ -42,6 +42,9 @@ SITE = "https://weather.example.com"
 _VOID = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input",
                    "link", "meta", "param", "source", "track", "wbr"})
 
+# Elements that end where the next of their kind begins.
+_NEXT_TO = {"p": ("p",), "li": ("li",), "option": ("option",), "dt": ("dt", "dd"), "dd": ("dt", "dd")}
+
 
 def tag_weather_pages(pages: DataFrame, stations: DataFrame,
                       years: Iterable[int] | None = None) -> DataFrame:
@@ -82,21 +85,27 @@ class _Node:
         return [c for c in self.children if isinstance(c, _Node)]
 
     def text(self) -> str:
-        return "".join(c if isinstance(c, str) else c.text() for c in self.children)
+        return "".join(c for c in self._below() if isinstance(c, str))
 
     def walk(self) -> Iterator[_Node]:
-        for c in self.children:
-            if isinstance(c, _Node):
-                yield c
-                yield from c.walk()
+        return (c for c in self._below() if isinstance(c, _Node))
+
+    def _below(self) -> Iterator[_Node | str]:
+        """All content in page order. Pages may nest thousands of elements."""
+        todo = self.children[::-1]
+        while todo:
+            item = todo.pop()
+            yield item
+            if isinstance(item, _Node):
+                todo += reversed(item.children)
 
     def classes(self) -> list[str]:
         return (self.attrs.get("class") or "").split()
 
 
 class _TreeBuilder(HTMLParser):
-    """A forgiving element tree: unknown end tags are ignored and table cells,
-    rows and paragraphs close implicitly as browsers close them."""
+    """A forgiving element tree: unknown end tags are ignored, and table cells, rows,
+    paragraphs, list items and options close implicitly as browsers close them."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -117,8 +126,8 @@ class _TreeBuilder(HTMLParser):
             for open_tag in ("td", "th", "tr"):
                 if self.current.tag == open_tag:
                     self._close(open_tag)
-        elif tag == "p" and self.current.tag == "p":
-            self._close("p")
+        elif tag in _NEXT_TO and self.current.tag in _NEXT_TO[tag]:
+            self._close(self.current.tag)
         node = _Node(tag, {k: (v or "") for k, v in attrs}, self.current)
         self.current.children.append(node)
         if tag not in _VOID:
@@ -226,7 +235,7 @@ def parse_weather_pages(tagged: DataFrame) -> DataFrame:
         "url", F.unix_micros("fetched_at").alias("fetched_us"), "AirportCode", "Year", "html"
     )
     # Pages compress so well that one scan split can hold very many of them.
-    parsed = slim.repartition("url").mapInPandas(_parse_batches, PARSED_PAGE_SCHEMA)
+    parsed = slim.repartition("url", "fetched_us").mapInPandas(_parse_batches, PARSED_PAGE_SCHEMA)
     return parsed.select(
         "url", F.timestamp_micros("fetched_us").alias("fetched_at"),
         "AirportCode", "Year", "ok", "pos", "DateText", "Weather",

@@ -44,11 +44,11 @@ def _gap(df: DataFrame) -> DataFrame:
 
 
 def start_route_delay(typed_stream: DataFrame, path: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True, **options) -> StreamingQuery:
     """Running count and sum of the elapsed-time gap per route."""
     rows = _gap(cleaning.completed_flights(typed_stream))
     measures = [F.count("_etd").alias("ETDC"), F.sum("_etd").alias("etd_sum")]
-    return start_running_aggregate(rows, ROUTE_KEYS, measures, path, checkpoint, available_now)
+    return start_running_aggregate(rows, ROUTE_KEYS, measures, path, checkpoint, available_now, **options)
 
 
 def read_route_delay(spark: SparkSession, path: str) -> DataFrame:
@@ -61,7 +61,7 @@ def read_route_delay(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_airport_daily(typed_stream: DataFrame, path: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, **options) -> StreamingQuery:
     """Running daily operations totals per departure airport."""
     done = is_completed()
     dep = F.when(done, F.col("DepDelay"))
@@ -73,7 +73,7 @@ def start_airport_daily(typed_stream: DataFrame, path: str, checkpoint: str,
         F.count(dep).alias("dep_n"), F.sum(dep).alias("dep_sum"),
         F.count(arr).alias("arr_n"), F.sum(arr).alias("arr_sum"),
     ]
-    return start_running_aggregate(typed_stream, DAY_KEYS, measures, path, checkpoint, available_now)
+    return start_running_aggregate(typed_stream, DAY_KEYS, measures, path, checkpoint, available_now, **options)
 
 
 def read_airport_daily(spark: SparkSession, path: str) -> DataFrame:
@@ -87,7 +87,7 @@ def read_airport_daily(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_origin_weather_impact(typed_stream: DataFrame, tokens: DataFrame, path: str, checkpoint: str,
-                                available_now: bool = True) -> StreamingQuery:
+                                available_now: bool = True, **options) -> StreamingQuery:
     """Running per-condition totals of weather-delayed flights under origin weather.
 
     A stream-static inner join against the stored condition tokens; the token
@@ -100,7 +100,7 @@ def start_origin_weather_impact(typed_stream: DataFrame, tokens: DataFrame, path
         F.sum("ElapsedTimeDelay").alias("etd_sum"),
         F.count(F.lit(1)).alias("Count"),
     ]
-    return start_running_aggregate(matched, WEATHER_KEYS, measures, path, checkpoint, available_now)
+    return start_running_aggregate(matched, WEATHER_KEYS, measures, path, checkpoint, available_now, **options)
 
 
 def read_origin_weather_impact(spark: SparkSession, path: str) -> DataFrame:

@@ -32,20 +32,23 @@ def start_append(stream: DataFrame, path: str, checkpoint: str, partition_by: li
     return writer.start()
 
 
-def _epoch_writer(path: str) -> Callable[[DataFrame, int], None]:
+def _epoch_writer(path: str, check: Callable[[], None]) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
+        check()
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return write
 
 
 def start_running_aggregate(stream: DataFrame, keys: list[str], measures: list[Column], path: str,
-                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep ``measures`` (sums and counts) per ``keys`` up to date in ``path``."""
+                            checkpoint: str, available_now: bool = True,
+                            check: Callable[[], None] = lambda: None) -> StreamingQuery:
+    """Keep ``measures`` (sums and counts) per ``keys`` up to date in ``path``. ``check``
+    runs before each micro-batch is written and may fail it."""
     totals = stream.groupBy(*keys).agg(*measures)
     writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_epoch_writer(path)))
+              .foreachBatch(_epoch_writer(path, check)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.schemas import LANDED_FLIGHT_SCHEMA
-from contrail.sources.flights import type_flights
+from contrail.sources.flights import check_landed_files, type_flights
+from contrail.sources.tables import matching_files
 
 
 def landed_flight_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -28,3 +31,16 @@ def typed_flight_stream(spark: SparkSession, folder: str, file_glob: str = "*.pa
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """The landed stream typed like the batch flight table."""
     return type_flights(landed_flight_stream(spark, folder, file_glob, max_files_per_trigger))
+
+
+def landed_file_check(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> Callable[[], None]:
+    """A check that fails if a landed file lacks, adds or renames a flight column. Each
+    call looks at the files that came since the last one, so it sees those of a
+    micro-batch before the batch is stored."""
+    seen: set[str] = set()
+
+    def check() -> None:
+        new = [f for f in matching_files(spark, folder, file_glob) if f not in seen]
+        check_landed_files(spark, new)
+        seen.update(new)
+    return check

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
 from contrail.jobs.deliveries import deliver_flights, stored_flights, stored_route_summary, summarise_routes
+from contrail.jobs.pages import read_daily_table, upsert_into
+from contrail.operators.weather import raw_daily_candidates
 from contrail.sources.flights import read_flights, type_flights
+from contrail.sources.tables import read_table
 
 
 def _rows(df):
@@ -28,5 +34,24 @@ def test_deliveries_replace_whole_years(spark, small_dir, scratch):
 
     with pytest.raises(Exception, match="broken off"):
         deliver_flights(flights.withColumn("Origin", F.when(F.col("Month") > 6, F.raise_error(F.lit("broken off"))).otherwise(F.col("Origin"))), scratch)
+    with pytest.raises(ValueError, match="Year"):
+        deliver_flights(flights.withColumn("Year", F.when(F.col("Month") > 6, F.col("Year"))), scratch)
     deliver_flights(flights.limit(0), scratch)
     assert _rows(stored_flights(spark, scratch)) == expected
+
+
+def test_old_versions_can_be_deleted(spark, small_dir, scratch):
+    flights = read_flights(spark, small_dir)
+    for year in (2004, 2005, 2006):
+        deliver_flights(flights.where(F.col("Year") == year), f"{scratch}/all/flights")
+        upsert_into(spark, f"{scratch}/all/weather", raw_daily_candidates(read_table(spark, small_dir, "weather_raw").where(F.col("Year") == year)))
+    weather = _rows(read_daily_table(spark, f"{scratch}/all/weather"))
+    scratch = shutil.copytree(f"{scratch}/all", f"{scratch}/left", ignore=shutil.ignore_patterns("version=1"))
+    for versions in (f"{scratch}/flights/years", f"{scratch}/weather"):
+        os.makedirs(f"{versions}/version=9")  # a version that was broken off
+    assert stored_flights(spark, f"{scratch}/flights").count() == flights.where("Year BETWEEN 2004 AND 2006").count()
+    assert _rows(read_daily_table(spark, f"{scratch}/weather")) == weather
+    deliver_flights(flights.where("Year = 2006").limit(3), f"{scratch}/flights")
+    assert stored_flights(spark, f"{scratch}/flights").where("Year = 2006").count() == 3
+    upsert_into(spark, f"{scratch}/weather", raw_daily_candidates(read_table(spark, small_dir, "weather_raw").where("Year = 2007")))
+    assert read_daily_table(spark, f"{scratch}/weather").count() > len(weather)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from contrail.jobs import model as mj
 from contrail.operators import model as ml
+from contrail.operators.weather_model import weather_model_rows
+from contrail.sources.flights import read_typed_flights
 from tests.compare import assert_matches_sql
 
 
@@ -139,3 +141,17 @@ def test_saved_pipeline_scores_cleaned_flights(spark, small_dir, scratch):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     layout = spark.read.json(os.path.join(path, "layout")).first()
     assert layout["label"] == "ArrDelay" and layout["features"] == list(ml.DELAY_FEATURES)
+
+
+def test_split_by_key_keeps_equal_keys_together(spark):
+    rows = spark.range(1000).selectExpr("id % 250 AS key").union(spark.createDataFrame([(None,)], "key long"))
+    train, test = ml.split_train_test(rows, key="key")
+    assert {r.key for r in train.collect()} == {k for k in range(250) if k % 100 < 80} | {None}
+    assert {r.key for r in test.collect()} == {k for k in range(250) if k % 100 >= 80}
+
+
+def test_weather_model_leaves_out_incomplete_flights(spark, small_dir):
+    flights = read_typed_flights(spark, small_dir).withColumn("CRSDepTime", F.when(F.col("Month") > 1, F.col("CRSDepTime")))
+    conditions = spark.createDataFrame([], "AirportCode string, Year int, Month int, DayofMonth int, conditions array<string>")
+    rows = weather_model_rows(flights, conditions)
+    assert rows.count() > 0 and rows.where("Month = 1").count() == 0

@@ -227,3 +227,11 @@ def test_extraction_job_stores_rows_failures_and_empty_reports(spark, stored, sc
     stations.write.parquet(f"{scratch}/none/stations.parquet")
     empty.limit(0).write.parquet(f"{scratch}/none/weather_pages.parquet")
     assert pj.extract_weather_pages(spark, f"{scratch}/none").count() == 0
+
+
+@pytest.mark.parametrize("tag", ["li", "option", "dt", "dd", "span", "p"])
+def test_thousands_of_unclosed_tags(tag):
+    """A made-up page whose report is followed by tags that are never closed."""
+    table = "<div class='flex_center'><table><tr><td><a>Sat, Jan 5</a></td><td>Rain</td></tr></table></div>"
+    page = f"<{tag}>x" * 5000 + "<div id='Report-Content'>" + "<i></i>" * 17 + f"<div>{table}</div></div>" + f"<{tag}>x" * 5000
+    assert pg.parse_report_rows(page) == (True, [("Sat, Jan 5", "Rain")])

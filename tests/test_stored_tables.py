@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.dates import date_text_day, date_text_month, date_text_weekday
 from contrail.functions.numbers import whole_int
-from contrail.jobs import fleet, ingest, pages, streams
+from contrail.jobs import fleet, ingest, pages, reports, streams
 from contrail.sources.flights import FlightLayoutError, read_flights, read_flights_csv
 from contrail.sources.weather import read_weather_folder
 from tests.compare import assert_matches_sql
@@ -48,11 +48,17 @@ def test_streams_read_folders_and_go_on_at_their_target(spark, small_dir, parts,
 @pytest.mark.parametrize("change", [
     lambda df: df.drop("ArrDelay"), lambda df: df.withColumn("more", F.lit(1)), lambda df: df.withColumnRenamed("ArrDelay", "Late")])
 def test_a_part_with_other_columns_fails(spark, parts, change):
-    change(read_flights(spark, parts).limit(10)).write.mode("append").parquet(os.path.join(parts, "flights.parquet"))
-    with pytest.raises(FlightLayoutError):
-        ingest.ingest_flight_files(spark, parts)
-    with pytest.raises(StreamingQueryException, match="layout mismatch"):
-        streams.streaming_flight_ingest(spark, parts)
+    folder = os.path.join(parts, "flights.parquet")
+    before = set(os.listdir(folder))
+    change(read_flights(spark, parts).limit(10)).coalesce(1).write.mode("append").parquet(folder)
+    bad, = (f for f in set(os.listdir(folder)) - before if f.endswith(".parquet"))
+    for job in (ingest.ingest_flight_files, reports.delay_by_month, pages.weather_fetch_worklist):
+        with pytest.raises(FlightLayoutError, match=bad):
+            job(spark, parts)
+    for job in (streams.streaming_flight_ingest, streams.streaming_route_delay, streams.streaming_airport_daily_delays,
+                streams.streaming_origin_weather_impact):
+        with pytest.raises(StreamingQueryException, match=bad):
+            job(spark, parts)
 
 
 def test_reruns_at_one_target_change_nothing(spark, small_dir, scratch):
@@ -72,6 +78,9 @@ def test_csv_files_are_read_by_their_own_headers(spark, small_dir, scratch):
         assert loaded.groupBy(*loaded.columns).count().where("count % 2 = 1").count() == 0
     runs = [sorted(ingest.load_flight_csv_files(spark, f"{scratch}/csv", f"{scratch}/table").collect(), key=str) for _ in range(2)]
     assert runs[0] == runs[1] and len(runs[0]) == 600
+    zeros = flights.limit(50).withColumn("TailNum", F.lit("000123"))
+    zeros.coalesce(1).write.option("header", True).option("compression", "gzip").csv(f"{scratch}/zeros")
+    assert {r.TailNum for r in read_flights_csv(spark, f"{scratch}/zeros", infer=True).collect()} == {"000123"}
     flights.drop("Dest").coalesce(1).write.option("header", True).mode("append").csv(f"{scratch}/csv")
     with pytest.raises(FlightLayoutError, match="Dest"):
         read_flights_csv(spark, f"{scratch}/csv")
