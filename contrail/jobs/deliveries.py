@@ -14,21 +14,22 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.functions.flags import is_completed
-from contrail.schemas import TYPED_FLIGHT_SCHEMA
-from contrail.sources.flights import read_flight_table, type_flights, write_flight_table
+from contrail.operators.deltas import ROUTE_MONTH, amended_sums, delivery_changes, route_month_sums
+from contrail.schemas import FLIGHT_COLUMNS, TYPED_FLIGHT_SCHEMA
+from contrail.sources.flights import check_flight_layout, read_flight_table, type_flights, typed_columns, write_flight_table
 from contrail.sources.tables import newest_version, next_version
 
 YEARS_SCHEMA = "Year int, folder string"
-SUMMARY_SCHEMA = ("Year int, Month int, Origin string, Dest string, flights bigint, completed bigint, "
-                  "avg_arrdelay double")
+SUMS_SCHEMA = "Year int, Month int, Origin string, Dest string, flights bigint, completed bigint, arrived bigint, arrdelay_sum bigint"
+
+
+def _with_means(sums: DataFrame) -> DataFrame:
+    return sums.select(*ROUTE_MONTH, "flights", "completed", F.try_divide("arrdelay_sum", "arrived").alias("avg_arrdelay"))
 
 
 def summarise_routes(flights: DataFrame) -> DataFrame:
     """Flights, completed flights and their mean arrival delay per month and route."""
-    return flights.groupBy("Year", "Month", "Origin", "Dest").agg(
-        F.count("*").alias("flights"), F.count_if(is_completed()).alias("completed"),
-        F.avg(F.when(is_completed(), F.col("ArrDelay"))).alias("avg_arrdelay"))
+    return _with_means(route_month_sums(flights))
 
 
 def _years(spark: SparkSession, target: str) -> dict[int, str]:
@@ -39,21 +40,54 @@ def _years(spark: SparkSession, target: str) -> dict[int, str]:
     return {r["Year"]: r["folder"] for r in spark.read.schema(YEARS_SCHEMA).parquet(f"{target}/years/version={version}").collect()}
 
 
+def _publish(spark: SparkSession, target: str, folder: str, years: list[int]) -> None:
+    """Let readers find these years in ``folder`` from now on."""
+    placed = _years(spark, target) | dict.fromkeys(years, folder)
+    version = next_version(spark, f"{target}/years")
+    spark.createDataFrame(sorted(placed.items()), YEARS_SCHEMA).coalesce(1).write.parquet(f"{target}/years/version={version}")
+
+
+def _refuse_yearless(flights: DataFrame) -> None:
+    if not flights.where("Year IS NULL").isEmpty():
+        raise ValueError("delivery refused: it has flights without a readable Year")
+
+
 def deliver_flights(landed: DataFrame, target: str) -> None:
     """Replace the years of ``landed``, flights in the public layout, in the table at
     ``target``. Other years stay; the same delivery again changes nothing. A delivery
     with a flight of no year is refused. One delivery at a time may write to a table."""
     spark, folder, flights = landed.sparkSession, uuid.uuid4().hex, type_flights(landed)
-    if not flights.where("Year IS NULL").isEmpty():
-        raise ValueError("delivery refused: it has flights without a readable Year")
+    _refuse_yearless(flights)
     write_flight_table(flights, f"{target}/flights/{folder}")
     # Read by the year folders just written: no files, no years.
     flights = read_flight_table(spark, f"{target}/flights/{folder}")
-    summarise_routes(flights).write.parquet(f"{target}/summary/{folder}")
-    delivered = spark.read.schema(SUMMARY_SCHEMA).parquet(f"{target}/summary/{folder}").select("Year").distinct().collect()
-    years = _years(spark, target) | {r["Year"]: folder for r in delivered}
-    version = next_version(spark, f"{target}/years")
-    spark.createDataFrame(sorted(years.items()), YEARS_SCHEMA).coalesce(1).write.parquet(f"{target}/years/version={version}")
+    route_month_sums(flights).write.parquet(f"{target}/summary/{folder}")
+    delivered = spark.read.schema(SUMS_SCHEMA).parquet(f"{target}/summary/{folder}").select("Year").distinct().collect()
+    _publish(spark, target, folder, [r["Year"] for r in delivered])
+
+
+def correct_flights(stored: DataFrame, corrected: DataFrame, target: str) -> DataFrame:
+    """Bring the table at ``target``, which holds the landed flights ``stored``, to those of
+    ``corrected`` and return the records that were added and removed.
+
+    The changes are kept in the table's ``changes`` folder. Only years with changes are
+    written again, and their summary comes from the stored one and the changes, not from
+    the flights. Equal deliveries write nothing but an empty list of changes.
+    """
+    spark, folder = stored.sparkSession, uuid.uuid4().hex
+    for landed in (stored, corrected):
+        check_flight_layout(landed)
+        _refuse_yearless(type_flights(landed))
+    columns = [F.col(c) for c in FLIGHT_COLUMNS]
+    delivery_changes(stored.select(*columns), corrected.select(*columns)).write.parquet(f"{target}/changes/{folder}")
+    changes = spark.read.parquet(f"{target}/changes/{folder}")
+    years = [r["Year"] for r in changes.select("Year").distinct().collect()]  # a year is a few bytes
+    if years:
+        write_flight_table(type_flights(corrected.where(F.col("Year").isin(years))), f"{target}/flights/{folder}")
+        typed = changes.select("change", *(c.alias(n) for n, c in typed_columns(changes).items()))
+        amended_sums(_stored_sums(spark, target).where(F.col("Year").isin(years)), typed).write.parquet(f"{target}/summary/{folder}")
+        _publish(spark, target, folder, years)
+    return changes
 
 
 def _stored(spark: SparkSession, target: str, kind: str, read, schema) -> DataFrame:
@@ -69,6 +103,10 @@ def stored_flights(spark: SparkSession, target: str) -> DataFrame:
     return _stored(spark, target, "flights", lambda path: read_flight_table(spark, path), TYPED_FLIGHT_SCHEMA)
 
 
+def _stored_sums(spark: SparkSession, target: str) -> DataFrame:
+    return _stored(spark, target, "summary", spark.read.schema(SUMS_SCHEMA).parquet, SUMS_SCHEMA)
+
+
 def stored_route_summary(spark: SparkSession, target: str) -> DataFrame:
     """The monthly route summary stored with the table at ``target``."""
-    return _stored(spark, target, "summary", spark.read.schema(SUMMARY_SCHEMA).parquet, SUMMARY_SCHEMA)
+    return _with_means(_stored_sums(spark, target))

@@ -6,6 +6,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators import cleaning, weather
+from contrail.operators.weather_calendar import fill_missing_weather as fill_calendar
+from contrail.operators.weather_effect import matched_weather_effect as weather_effect
 from contrail.session import run_dir
 from contrail.sources import pages as pg
 from contrail.sources.flights import read_flights, read_typed_flights
@@ -150,6 +152,60 @@ SELECT Weather, count(*) FILTER (list_contains(listed, Weather)) AS flights,
 FROM c, f GROUP BY Weather"""
 
 
+def fill_missing_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily weather of each airport without gaps: an unlisted day takes the latest of
+    the two days before."""
+    return fill_calendar(build_daily_weather_table(spark, tables_dir))
+
+
+# Over ``daily_weather``, the merged daily weather table.
+FILL_MISSING_WEATHER_SQL = """WITH listed AS (
+  SELECT AirportCode, Weather,
+    TRY_CAST(printf('%04d-%02d-%02d', CASE WHEN Month = 12 THEN Year - 1 ELSE Year END, Month, DayOfMonth) AS DATE) AS date
+  FROM daily_weather
+), days AS (
+  SELECT AirportCode, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM listed GROUP BY AirportCode
+)
+SELECT d.AirportCode, year(d.date)::INT AS Year, month(d.date)::INT AS Month, day(d.date)::INT AS DayOfMonth, l.Weather,
+  (d.date - l.date)::INT AS age
+FROM days d LEFT JOIN listed l ON l.AirportCode = d.AirportCode AND l.date BETWEEN d.date - 2 AND d.date
+QUALIFY row_number() OVER (PARTITION BY d.AirportCode, d.date ORDER BY l.date DESC NULLS LAST) = 1"""
+
+
+def matched_weather_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes that each weather condition at the departure airport adds to arrival delay,
+    compared with flights of the same route, weekday and hour without it."""
+    completed = cleaning.completed_flights(read_typed_flights(spark, tables_dir))
+    return weather_effect(completed, weather.daily_conditions(build_daily_weather_table(spark, tables_dir)))
+
+
+# Over ``flights`` and ``daily_weather``; every month is left out in turn.
+MATCHED_WEATHER_EFFECT_SQL = """WITH days AS (
+  SELECT AirportCode, CASE WHEN Month = 12 THEN Year - 1 ELSE Year END AS y, Month AS m, DayOfMonth AS d,
+    list_filter(list_transform(string_split(coalesce(Weather, ''), ','), lambda p: trim(p, E' \t\r\n\u00a0')), lambda p: p <> '') AS listed
+  FROM daily_weather
+), f AS (
+  SELECT Origin, Dest, DayOfWeek, CRSDepTime // 100 AS hour, y * 12 + m AS month, listed, CAST(ArrDelay AS INTEGER) AS delay
+  FROM flights JOIN days ON AirportCode = Origin AND y = flights.Year AND m = flights.Month AND d = flights.DayofMonth
+  WHERE Cancelled = 0 AND Diverted = 0 AND regexp_full_match(ArrDelay, '[+-]?[0-9]+')
+), c AS (SELECT DISTINCT unnest(listed) AS Weather FROM f),
+gone AS (SELECT NULL AS month UNION ALL SELECT DISTINCT month FROM f),
+alike AS (
+  SELECT gone.month AS gone, Weather, Origin, Dest, DayOfWeek, hour, count(*) FILTER (list_contains(listed, Weather)) AS hit,
+    sum(delay) FILTER (list_contains(listed, Weather)) AS hit_delay, avg(delay) FILTER (NOT list_contains(listed, Weather)) AS other
+  FROM f, c, gone WHERE gone.month IS NULL OR f.month <> gone.month GROUP BY ALL
+), effects AS (
+  SELECT gone, Weather, sum(hit) AS hit, sum(hit) FILTER (other IS NOT NULL) AS matched,
+    sum(hit_delay - hit * other) / nullif(sum(hit) FILTER (other IS NOT NULL), 0) AS effect
+  FROM alike GROUP BY ALL
+), left_out AS (
+  SELECT Weather, CASE WHEN count(effect) = (SELECT count(*) - 1 FROM gone) THEN sqrt((count(*) - 1) * var_pop(effect)) END AS std_error
+  FROM effects WHERE gone IS NOT NULL GROUP BY Weather
+)
+SELECT Weather, CAST(hit AS BIGINT) AS hit, CAST(matched AS BIGINT) AS matched, effect, std_error
+FROM effects JOIN left_out USING (Weather) WHERE gone IS NULL AND matched > 0"""
+
+
 def weather_fetch_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weather pages that the flights need but that are missing, failed or empty, with
     the number of flights that need each."""
@@ -161,7 +217,9 @@ __all__ = [
     "build_daily_weather_table",
     "combine_weather_files",
     "extract_weather_pages",
+    "fill_missing_weather",
     "flight_weather_enriched",
+    "matched_weather_effect",
     "read_daily_table",
     "tag_weather_pages",
     "upsert_into",

@@ -46,22 +46,18 @@ def check_flight_columns(columns: Iterable[str], source: str = "") -> None:
         )
 
 
-def type_flights(df: DataFrame) -> DataFrame:
-    """Typed flights in the declared column order.
+def typed_columns(df: DataFrame) -> dict[str, Column]:
+    """The declared columns of landed flights, typed: text columns exactly as stored,
+    every other column an int (whole-number text becomes that number, anything else
+    NULL)."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return {c: F.col(c).cast("string") if c in FLIGHT_TEXT_COLUMNS else whole_int(F.col(c), types[c]) for c in FLIGHT_COLUMNS}
 
-    Text columns are kept exactly as stored; every other column becomes an int
-    (whole-number text becomes that number, anything else NULL).
-    """
+
+def type_flights(df: DataFrame) -> DataFrame:
+    """Typed flights in the declared column order, see :func:`typed_columns`."""
     check_flight_layout(df)
-    types = dict(df.dtypes)
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    out = []
-    for c in FLIGHT_COLUMNS:
-        if c in FLIGHT_TEXT_COLUMNS:
-            out.append(F.col(c).cast("string").alias(c) if types[c] != "string" else F.col(c))
-        else:
-            out.append(whole_int(F.col(c), fields[c]).alias(c))
-    return df.select(*out)
+    return df.select(*(column.alias(name) for name, column in typed_columns(df).items()))
 
 
 def landed_number_problems(df: DataFrame) -> list[Column]:
