@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 from contrail.llm.packing import fix_dominating, pack_documents, plan_sequences
@@ -38,14 +39,16 @@ def test_encoding_by_words_equals_encoding_whole_texts():
     assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == whole(texts)
 
 
-def test_wavelet_matrix_answers_from_its_planes():
-    ids = np.random.default_rng(0).integers(0, 300, 2000) ** 2 // 300
-    matrix = WaveletMatrix(WaveletMatrix.planes(ids.astype(np.uint32)), len(ids))
-    assert (matrix.decode() == ids).all()
-    assert [matrix.access(i) for i in range(0, 2000, 97)] == ids[::97].tolist()
-    for token in (0, 1, 7, 250, 5000):
-        assert matrix.places(token).tolist() == np.flatnonzero(ids == token).tolist()
-        assert matrix.count(token, 100, 1500) == (ids[100:1500] == token).sum()
+@pytest.mark.parametrize("size", [0, 1, 7, 512, 513, 2000, 4096])
+def test_wavelet_matrix_answers_from_its_planes(size):
+    for largest in (300, 200_000):
+        ids = np.random.default_rng(size).integers(0, largest, size) ** 2 // largest
+        matrix = WaveletMatrix(*WaveletMatrix.build(ids.astype(np.uint32)), size)
+        assert (matrix.decode() == ids).all()
+        assert [matrix.access(i) for i in range(0, size, 37)] == ids[::37].tolist()
+        for token in (0, 1, 7, 250, 5000, *ids[:3].tolist()):
+            assert matrix.places(token).tolist() == np.flatnonzero(ids == token).tolist()
+            assert matrix.count(token, size // 9, size - size // 5) == (ids[size // 9 : size - size // 5] == token).sum()
 
 
 def test_token_shards_round_trip(spark, scratch):
