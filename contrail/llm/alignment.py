@@ -25,13 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.arrow_text import slices
-from contrail.llm.tokens import read_tokenizer, worker_encoder
+from contrail.llm.tokens import Encoder, read_tokenizer, worker_encoder
 from contrail.session import run_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Bytes of text whose id pairs are counted together.
-CHUNK_BYTES = 24 << 20
+CHUNK_BYTES = 8 << 20
 PER_DOC = ("n_a", "n_b", "n_groups", "n_links")
 CHUNK = ("part int, chunk int, doc_ids array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, "
          "groups_sha256 array<string>, pairs array<long>, n_docs array<int>, sizes binary, pair_of binary, times binary")
@@ -57,26 +57,42 @@ def piece_tokens(pieces: list[str]) -> pa.Array:
                      else p.replace("▁", " ").encode() for p in pieces], pa.binary())
 
 
+class PieceEncoder(Encoder):
+    """Ids of a SentencePiece BPE for texts that begin with the space that the model
+    adds. Its pieces never go on after a space, so words can be encoded one by one; texts
+    with several spaces on end, a last space or the sign for a space are encoded whole."""
+
+    uneven = "  | $|\u2581"
+
+    def __init__(self, model: bytes):
+        from sentencepiece import SentencePieceProcessor
+
+        self.model = SentencePieceProcessor(model_proto=model)
+        self.pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
+        self.begins = np.array([p.startswith("\u2581") for p in self.pieces])
+        self._forget()
+
+    def whole(self, texts: list[str]) -> list[list[int]]:
+        return self.model.encode([t[1:] for t in texts], num_threads=1)
+
+
 class TokenPair:
     """Both tokenizers with the bytes of their tokens."""
 
     def __init__(self, shared):
-        from sentencepiece import SentencePieceProcessor
-
         self.a = worker_encoder(shared, plain=True)
         names = self.a.tokenizer.get_vocab()
         self.a_bytes = byte_level_tokens(sorted(names, key=names.get))
-        self.b = SentencePieceProcessor(model_proto=shared.value["pieces"])
-        self.b_bytes = piece_tokens([self.b.id_to_piece(i) for i in range(self.b.get_piece_size())])
+        self.b = PieceEncoder(shared.value["pieces"])
+        self.b_bytes = piece_tokens(self.b.pieces)
 
     def encode(self, texts: pa.Array) -> tuple[pa.Array, pa.ListArray, pa.ListArray]:
         """The texts with a space before them, empty if null or empty, and their tokens.
         Those whose tokens don't spell the text are empty with no tokens."""
         texts = pc.fill_null(texts, "")
         spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
-        ids, counts = self.a.encode(spaced)
-        a = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(ids, pa.int32()))
-        b = pa.array(self.b.encode(texts.to_pylist(), num_threads=1) if len(texts) else [], pa.list_(pa.int32()))
+        a, b = (pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(ids, pa.int32()))
+                for ids, counts in (encoder.encode(spaced) for encoder in (self.a, self.b)))
         # First compare lengths, so that equal places hold the same byte of a text.
         for same in (self._same_length, self._same_bytes):
             right = same(spaced, a, b)
@@ -115,11 +131,13 @@ def _sums(lists: pa.ListArray, value: np.ndarray) -> np.ndarray:
     return np.diff(total[np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy()))])
 
 
-def _last_bytes(lists: pa.ListArray, value: np.ndarray, base: np.ndarray) -> pa.Table:
-    """``doc, end, at``: each token's document, its end there and its place among all."""
-    doc = pc.list_parent_indices(lists)
-    end = pc.subtract(pc.cumulative_sum(pa.array(value[lists.flatten().to_numpy()])), pa.array(base).take(doc))
-    return pa.table({"doc": doc, "end": end, "at": pa.array(np.arange(len(doc)))})
+def _ends(lists: pa.ListArray, value: np.ndarray, start: np.ndarray) -> pa.Table:
+    """``end, at``: where each token ends and its place among all. Each document's sum
+    goes on from its ``start``, so an end also tells the document."""
+    doc = pc.list_parent_indices(lists).to_numpy()
+    total = np.append(0, pc.cumulative_sum(pa.array(value[lists.flatten().to_numpy()])).to_numpy())
+    before = total[lists.offsets.to_numpy()[:-1]] - start
+    return pa.table({"end": total[1:] - before[doc], "at": np.arange(len(doc))})
 
 
 def align(tokens: TokenPair, texts: pa.Array) -> tuple[dict, pa.Table]:
@@ -127,12 +145,10 @@ def align(tokens: TokenPair, texts: pa.Array) -> tuple[dict, pa.Table]:
     pair of ids is one number, ``a * size of B + b``."""
     spaced, a, b = tokens.encode(texts)
     sizes = pc.binary_length(spaced).to_numpy().astype(np.int64)
-    base = np.cumsum(sizes) - sizes
-    left = _last_bytes(a, _lengths(tokens.a_bytes), base)
-    right = _last_bytes(b, _lengths(tokens.b_bytes), base)
-    shared = left.join(right, ["doc", "end"], join_type="inner", right_suffix="_b", use_threads=False).sort_by("at")
-    doc = shared["doc"].to_numpy()
-    n_groups = np.bincount(doc, minlength=len(texts))
+    start = np.cumsum(sizes) - sizes
+    left, right = _ends(a, _lengths(tokens.a_bytes), start), _ends(b, _lengths(tokens.b_bytes), start)
+    shared = left.join(right, "end", join_type="inner", right_suffix="_b", use_threads=False).sort_by("at")
+    n_groups = np.diff(np.searchsorted(shared["end"].to_numpy(), np.append(start, sizes.sum()), side="right"))
 
     def grouped(lists: pa.ListArray, last: np.ndarray) -> pa.Array:
         offsets = pa.array(np.append(0, last + 1), pa.int32())
@@ -143,12 +159,12 @@ def align(tokens: TokenPair, texts: pa.Array) -> tuple[dict, pa.Table]:
     digests = [hashlib.sha256(x.encode()).hexdigest() if x else "" for x in spelt.to_pylist()]
 
     # A token is linked with those from the first to end after its start to the first to end with or after it.
-    ends, others = (np.asarray(t["end"]) + base[np.asarray(t["doc"])] for t in (left, right))
+    ends, others = left["end"].to_numpy(), right["end"].to_numpy()
     first = np.searchsorted(others, np.append(0, ends)[:-1], side="right")
     links = np.searchsorted(others, ends, side="left") - first + 1
     at = np.repeat(first - np.cumsum(links) + links, links) + np.arange(links.sum())
     pair = np.repeat(a.flatten().to_numpy().astype(np.int64), links) * len(tokens.b_bytes) + b.flatten().to_numpy()[at]
-    of = np.repeat(np.asarray(left["doc"]), links)
+    of = np.repeat(pc.list_parent_indices(a).to_numpy(), links)
     linked = pa.table({"doc": of, "pair": pair}).group_by(["doc", "pair"], use_threads=False).aggregate([([], "count_all")])
     return {
         "n_a": pc.list_value_length(a).to_numpy(), "n_b": pc.list_value_length(b).to_numpy(), "n_groups": n_groups,
