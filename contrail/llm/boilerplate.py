@@ -19,11 +19,20 @@ MARGIN = 4 * 1.04 / 2 ** (SKETCH_BITS / 2)
 MIN_SITES = 3
 
 
+#: White space, also that before the line break of a Windows text.
+SPACE = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x3000, 0xFEFF]))
+
+
+def trimmed(text: Column) -> Column:
+    """``text`` without white space around it."""
+    return F.trim(text, F.lit(SPACE))
+
+
 def _lines(docs: DataFrame, *columns: Column | str) -> DataFrame:
     """``line`` (a hash of the trimmed line) and ``at`` of each non-blank line."""
     return (
         docs.select(*columns, F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("at", "line"))
-        .withColumn("line", F.trim("line")).where("line <> ''").withColumn("line", F.xxhash64("line"))
+        .withColumn("line", trimmed(F.col("line"))).where("line <> ''").withColumn("line", F.xxhash64("line"))
     )
 
 
@@ -51,7 +60,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     that has it, and ``n_lines_removed``. All other lines, blank ones included,
     stay in their order.
 
-    Lines are compared without outer spaces. Rows without ``source`` count for no
+    Lines are compared without white space around them, and those of white space are blank. Rows without ``source`` count for no
     site; rows without ``doc_id`` are left as they are, as are null and empty
     texts. Rows with the same ``doc_id`` are treated alike.
     """
@@ -61,7 +70,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
         .where(~F.struct("doc_id", "at").eqNullSafe(F.col("first")))
         .groupBy("doc_id").agg(F.collect_set("at").alias("_spare"))
     )
-    kept = F.expr("filter(split(cast(text AS string), '\\n'), (line, i) -> NOT array_contains(_spare, i) OR trim(line) = '')")
+    kept = F.filter(F.split(F.col("text").cast("string"), "\n"), lambda line, i: ~F.array_contains("_spare", i))
     return docs.join(spare, "doc_id", "left").select(
         *(F.when(F.col("_spare").isNull(), F.col(c).cast("string")).otherwise(F.array_join(kept, "\n")).alias(c)
           if c == "text" else F.col(c) for c in docs.columns),
