@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import random
 import re
+from collections import defaultdict
 
 import pytest
 
@@ -81,6 +83,25 @@ def test_repeated_lines_on_a_few_of_the_sites_are_removed(spark):
     assert rows == {i: text if i in firsts else f"own line {i}" for i, text in texts.items()}
 
 
+def test_removed_lines_equal_a_plain_search(spark):
+    """Lines with Windows line ends and other white space around them, on one to four sites."""
+    rng = random.Random(5)
+    lines = ["notice", "notice\r", " notice\t", "", "\r", "\u00a0", "Notice", "on two sites", *some_words(6, seed=4)]
+    texts = {i: "\n".join(rng.choice(lines) for _ in range(rng.randint(0, 6))) for i in range(60)} | {90: None, 91: ""}
+    sources = {i: f"site{rng.randint(0, 3)}" for i in range(60)}
+    sites, first, expected = defaultdict(set), {}, {}
+    for i in sorted(texts):
+        for at, line in enumerate((texts[i] or "").split("\n")):
+            sites[line.strip()].add(sources.get(i, "a"))
+            first.setdefault(line.strip(), (i, at))
+    for i, text in texts.items():
+        kept = [line for at, line in enumerate((text or "").split("\n"))
+                if not line.strip() or len(sites[line.strip()]) < 3 or first[line.strip()] == (i, at)]
+        expected[i] = None if text is None else "\n".join(kept)
+    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    assert {r.doc_id: r.text for r in remove_boilerplate(documents(spark, texts, sources)).collect()} == expected
+
+
 def test_preferences_render_the_shared_turns_once(spark):
     # Chat turns made up for this test.
     schema = "pair_id long, turn int, role string, text string, block int"
@@ -90,10 +111,38 @@ def test_preferences_render_the_shared_turns_once(spark):
     rejected = [*shared, (1, 2, "assistant", "go away", 0), (2, 0, "user", "same", 0)]
     made = format_preferences(spark.createDataFrame(chosen, schema), spark.createDataFrame(rejected, schema))
     rows = {(r.pair_id, r.block): r for r in made.collect()}
-    assert set(rows) == {(1, 0), (1, 1), (2, 0), (3, 0)}
+    assert set(rows) == {(1, 0), (2, 0), (3, 0)}
     assert rows[1, 0].prompt == "<|system|>\nbe brief<|end|>\n<|user|>\nhello<|end|>\n"
-    assert [tuple(s) for s in rows[1, 0].chosen] == [("<|assistant|>\n", False), ("hi<|end|>\n", True)]
+    assert [tuple(s) for s in rows[1, 0].chosen] == [("<|assistant|>\n", False), ("hi<|end|>\n", True), ("<|user|>\n<|end|>\n", False)]
     assert [tuple(s) for s in rows[1, 0].rejected] == [("<|assistant|>\n", False), ("go away<|end|>\n", True)]
-    assert [tuple(s) for s in rows[1, 1].chosen] == [("<|user|>\n<|end|>\n", False)] and rows[1, 1].rejected == []
     assert rows[2, 0].prompt == "<|user|>\nsame<|end|>\n" and rows[2, 0].chosen == rows[2, 0].rejected == []
     assert rows[3, 0].prompt == "" and [s.text for s in rows[3, 0].chosen] == ["<||>\nx<|end|>\n"]
+
+
+def test_preferences_equal_rendering_turn_by_turn(spark):
+    """Made-up chats of up to 600 turns, whole and in blocks."""
+    rng = random.Random(2)
+    sides = {}
+    for pair in range(40):
+        chosen = [(rng.randint(0, 3000), rng.choice(["user", "assistant"]), f"text {rng.randint(0, 99)}") for _ in range(rng.choice([0, 3, 600]))]
+        chosen = sorted({turn: (turn, role, text) for turn, role, text in chosen}.values())
+        cut = rng.randint(0, len(chosen))
+        sides[pair] = chosen, chosen[:cut] + [(turn, role, text + "!") for turn, role, text in chosen[cut:][: rng.randint(0, 9)]]
+
+    def table(side):
+        return spark.createDataFrame([(pair, *turn) for pair, both in sides.items() for turn in both[side]], "pair_id long, turn int, role string, text string")
+
+    def render(turns):
+        return "".join(f"<|{role}|>\n{text}<|end|>\n" for _, role, text in turns)
+
+    for max_turns in (4096, 100):
+        got = defaultdict(lambda: ["", "", ""])
+        blocks = format_preferences(table(0), table(1), max_turns).orderBy("pair_id", "block").collect()
+        for r in blocks:
+            for k, part in enumerate((r.prompt, "".join(s.text for s in r.chosen), "".join(s.text for s in r.rejected))):
+                got[r.pair_id][k] += part
+        assert (len(blocks) == len(got)) == (max_turns == 4096)
+        for pair, (chosen, rejected) in sides.items():
+            n = next((i for i, (a, b) in enumerate(zip(chosen, rejected)) if a != b), min(len(chosen), len(rejected)))
+            if chosen or rejected:
+                assert got[pair] == [render(chosen[:n]), render(chosen[n:]), render(rejected[n:])]
