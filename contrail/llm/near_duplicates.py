@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.arrow_text import mix, shingle_sets, slices
@@ -142,17 +142,18 @@ def _near(similarity: float):
 
 
 def _unconnected(similarity: float):
-    """Of each run of rows with one key and block pair, the pairs of documents of
-    different components whose sketches are near enough."""
+    """Of each run of rows with one key and pair of blocks, the pairs of a document of the
+    first block and one of the second that are in different components and whose sketches
+    are near enough."""
     def pairs(run: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         ids, comps, sizes, side = (run[c].to_numpy() for c in ("doc_id", "component", "n_shingles", "side"))
         sketches = run["sketch"].to_pylist()
         least = min(map(len, sketches))
         bits = np.stack([folded(x, least) for x in sketches])
-        left, right = np.flatnonzero(side != 2), np.flatnonzero(side != 1)
+        left, right = np.flatnonzero(side == 1), np.flatnonzero(side == 2)
         found = []
         for i in left:
-            other = right[(comps[right] != comps[i]) & ((side[right] != 0) | (right > i))]
+            other = right[comps[right] != comps[i]]
             apart = np.bitwise_count(bits[other] ^ bits[i]).sum(axis=1, dtype=np.int64)
             near = other[apart * (1 + similarity) <= (sizes[other] + sizes[i]) * (1 - similarity) + 1e-6]
             found.append(np.stack([np.full(len(near), ids[i]), ids[near]]))
@@ -231,10 +232,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         "doc_id", "first_id").distinct()
 
     # Documents that share a part of a sketch, beside the part's first document.
-    by_key = Window.partitionBy("key").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Both uses of the keys read one shuffle. Neither sorts, however many documents share a part.
+    keys = texts.mapInArrow(_keys(width, similarity), "key long, doc_id long").where("key IS NOT NULL AND doc_id IS NOT NULL").repartition("key")
+    hubs = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub <> last").select("key", "hub")
     shared = (
-        texts.mapInArrow(_keys(width, similarity), "key long, doc_id long")
-        .withColumn("hub", F.first("doc_id").over(by_key)).where("hub <> doc_id")
+        keys.join(hubs.hint("shuffle_hash"), "key").where("hub <> doc_id")
         .join(member, "doc_id").select("key", "hub", F.col("first_id").alias("b"))
         .join(member.withColumnRenamed("doc_id", "hub"), "hub").select("key", F.col("first_id").alias("a"), "b")
         .where("a <> b").checkpoint()
@@ -259,23 +261,27 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     links = verified(to_hub)
     component = connected_components(links)
 
-    # What shares a part but isn't connected yet, compared in blocks.
+    # What shares a part but isn't connected yet. Any such pair has a document outside the
+    # part's largest component, so these are compared, in blocks, with all that share it.
     placed = (
         shared.select("key", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         .join(component.withColumnRenamed("id", "doc_id"), "doc_id", "left")
         .withColumn("component", F.coalesce("component", "doc_id"))
     )
-    split = placed.groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / BLOCK).alias("blocks"),
-    ).where("low <> high").select("key", "blocks")
-    blocks = (
-        placed.join(split, "key").join(sketches, "doc_id")
-        .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("key", F.least("own", "other").alias("block"), F.greatest("own", "other").alias("against"), "doc_id",
-                "component", "n_shingles", "sketch",
-                F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"))
-    )
+    members = placed.groupBy("key", "component").count()
+    split = members.groupBy("key").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"), F.max("count").alias("most"), F.sum("count").alias("n"),
+    ).where("n > most").select("key", "largest", F.ceil((F.col("n") - F.col("most")) / BLOCK).alias("outside"), F.ceil(F.col("n") / BLOCK).alias("all"))
+    rows = placed.join(split, "key").join(sketches, "doc_id")
+
+    def dealt(rows: DataFrame, side: int, own: str, other: str) -> DataFrame:
+        """Each document in its own block of ``own``, beside every block of ``other``."""
+        block, beside = F.pmod(F.xxhash64("doc_id"), own), F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
+        both = (block, beside) if side == 1 else (beside, block)
+        return rows.select("key", both[0].alias("block"), both[1].alias("against"), "doc_id", "component", "n_shingles", "sketch",
+                           F.lit(side).alias("side"))
+
+    blocks = dealt(rows.where("component <> largest"), 1, "outside", "all").union(dealt(rows, 2, "all", "outside"))
     across = (
         blocks.repartition("key", "block", "against").sortWithinPartitions("key", "block", "against", "doc_id")
         .mapInArrow(_unconnected(similarity), "a long, b long").distinct()

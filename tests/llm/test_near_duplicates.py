@@ -3,6 +3,9 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
+from contrail.llm import near_duplicates
 from contrail.llm.graph import connected_components
 from contrail.llm.near_duplicates import first_of_each_group, near_duplicate_groups
 from tests.llm.rows import documents, some_words
@@ -37,7 +40,9 @@ def made_up_texts():
     return texts | {1000 + i: t for i, t in enumerate(odd)}
 
 
-def test_groups_match_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 3])
+def test_groups_match_a_comparison_of_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     texts = made_up_texts()
     for width, percent in ((3, 90), (5, 80)):
         got = {r.doc_id: (r.n_shingles, r.component_id)
