@@ -23,7 +23,8 @@ from contrail.session import ensure_checkpoint_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SHARD, QUERIES, LEAF = 8192, 512, 128
+#: Vectors of a tree, queries that search it together, and vectors of a leaf.
+SHARD, QUERIES, LEAF = 8192, 8192, 128
 
 
 @dataclass
