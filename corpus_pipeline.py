@@ -7,8 +7,9 @@ stage before kept. Its result is written as Parquet and read again by the next.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from contrail.llm.boilerplate import remove_boilerplate
+from contrail.llm.boilerplate import remove_boilerplate, trimmed
 from contrail.llm.decontamination import remove_contaminated
 from contrail.llm.near_duplicates import first_of_each_group
 from contrail.llm.packing import pack_documents
@@ -26,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove lines found on several sites, and documents that held nothing else."""
     ensure_checkpoint_dir(spark)
-    return remove_boilerplate(docs).where("n_lines_removed = 0 OR trim(text) <> ''").select(docs.columns)
+    return remove_boilerplate(docs).where((F.col("n_lines_removed") == 0) | (trimmed(F.col("text")) != "")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
