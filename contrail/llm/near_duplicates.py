@@ -268,6 +268,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         .join(component.withColumnRenamed("id", "doc_id"), "doc_id", "left")
         .withColumn("component", F.coalesce("component", "doc_id"))
     )
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
+    placed = placed.join(mixed, "key").checkpoint()
     members = placed.groupBy("key", "component").count()
     split = members.groupBy("key").agg(
         F.max_by("component", F.struct("count", "component")).alias("largest"), F.max("count").alias("most"), F.sum("count").alias("n"),
