@@ -12,6 +12,7 @@ from contrail.jobs.flights import CLEAN_MODEL_FLIGHTS_SQL
 from contrail.jobs.pages import build_daily_weather_table
 from contrail.operators import cleaning
 from contrail.operators import model as ml
+from contrail.operators import tuning
 from contrail.operators import weather_model as wm
 from contrail.operators.weather import daily_conditions
 from contrail.session import ensure_checkpoint_dir, run_dir
@@ -150,6 +151,23 @@ def train_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _train_and_report(spark, tables_dir, "ArrDelay", ml.DELAY_FEATURES, "delay_model")
 
 
+def tune_delay_model(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Choose the arrival-delay regression's penalty on years later than the training years.
+
+    One row for each candidate: ``regParam, elasticNetParam``, the number of ``folds``, their
+    mean ``rmse``, and whether it was ``chosen``. The chosen one is fitted on all rows and
+    saved in the new folder ``target``. With one year only, none is chosen or saved.
+    """
+    inputs = prepare(spark, tables_dir)
+    found = tuning.compare_penalties(inputs.rows, f"f_{inputs.features.index('Year')}", ml.regression())
+    for reg_param, elastic_net, _, _, chosen in found:
+        if chosen:
+            final = ml.regression().setParams(regParam=reg_param, elasticNetParam=elastic_net)
+            fitted = final.fit(ml.assembler(len(inputs.features)).transform(inputs.rows))
+            ml.FittedDelayModel(inputs.indexer, inputs.features, inputs.label, fitted).save(spark, target or run_dir(spark, "tuned_delay_model"))
+    return spark.createDataFrame(found, "regParam double, elasticNetParam double, folds int, rmse double, chosen boolean")
+
+
 def reference_origin_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict the origin airport index from flight facts, with the index itself
     among the features, and report split sizes and hold-out metrics."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.jobs.base_sql import ANALYSIS_CLEAN, ANALYSIS_HUB_CLEAN, COMPLETED, TYPED_FLIGHTS, hub_only
-from contrail.operators import approx, cleaning, reports
+from contrail.operators import approx, breaks, cleaning, reports
 from contrail.sources.flights import read_typed_flights
 
 
@@ -251,3 +251,9 @@ def approx_top_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-pass estimate of the ten busiest departure airports."""
     return approx.approx_top_origins(_completed(spark, tables_dir), 10)
 
+
+
+def route_delay_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The months in which a route's arrival delay changed for good, with its mean from
+    each of them on."""
+    return breaks.route_delay_breaks(_completed(spark, tables_dir))

@@ -14,19 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from contrail.jobs import reports as rj
 from contrail.jobs import weather as wj
 from contrail.jobs.base_sql import ANALYSIS_CLEAN
+from contrail.schemas import LANDED_FLEET_SCHEMA
 from contrail.session import run_dir
-from contrail.sources.tables import is_folder, table_path
+from contrail.sources.tables import is_folder, read_table, table_path
 from contrail.streaming import jobs as sj
-from contrail.streaming.sources import landed_file_check, typed_flight_stream
+from contrail.streaming.sources import landed_file_check, landed_flight_stream, typed_flight_stream
 
 #: Part files that one micro-batch takes at most.
 FILES_PER_BATCH = 500
 
 
-def _landed(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    """Folder and file names of the flights table, be it a folder of part files or one file."""
-    path = table_path(tables_dir, "flights")
-    return (path, "*") if is_folder(spark, path) else (tables_dir, "flights.parquet")
+def _landed(spark: SparkSession, tables_dir: str, name: str = "flights") -> tuple[str, str]:
+    """Folder and file names of a table, be it a folder of part files or one file."""
+    path = table_path(tables_dir, name)
+    return (path, "*") if is_folder(spark, path) else (tables_dir, f"{name}.parquet")
 
 
 def _flights_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,3 +76,26 @@ def streaming_origin_weather_impact(spark: SparkSession, tables_dir: str, target
 
 
 STREAMING_ORIGIN_WEATHER_IMPACT_SQL = wj.ORIGIN_WEATHER_IMPACT_SQL
+
+
+def streaming_aircraft_status(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Keep track of where each followed aircraft last landed, when, and how late, as
+    flight records stream in."""
+    base, files = target or run_dir(spark, "stream_aircraft_status"), _landed(spark, tables_dir, "fleet_flights")
+    sj.start_aircraft_status(
+        landed_flight_stream(spark, *files, max_files_per_trigger=FILES_PER_BATCH, schema=LANDED_FLEET_SCHEMA),
+        read_table(spark, tables_dir, "airports"), f"{base}/sink", f"{base}/checkpoint",
+        check=landed_file_check(spark, *files, schema=LANDED_FLEET_SCHEMA)).awaitTermination()
+    return sj.read_aircraft_status(spark, f"{base}/sink")
+
+
+_WHOLE = "CASE WHEN regexp_full_match({0}, '[+-]?[0-9]+') THEN TRY_CAST({0} AS INTEGER) END"
+STREAMING_AIRCRAFT_STATUS_SQL = f"""SELECT TailNum, Dest AS Airport, make_timestamp(landed * 60000000) AS landed_at, ArrDelay, record_id
+FROM (
+  SELECT TailNum, Dest, record_id, {_WHOLE.format('ArrDelay')} AS ArrDelay,
+    datediff('day', DATE '1970-01-01', make_date(Year, Month, DayofMonth)) * 1440 + CRSDepTime // 100 * 60 + CRSDepTime % 100
+      - utc_offset + {_WHOLE.format('DepDelay')} + {_WHOLE.format('ActualElapsedTime')} AS landed
+  FROM fleet_flights JOIN airports ON Origin = AirportCode
+  WHERE Cancelled = 0 AND Diverted = 0 AND TailNum NOT IN ('0', '000000')
+) WHERE landed IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY TailNum ORDER BY landed DESC, record_id) = 1"""

@@ -58,6 +58,9 @@ LANDED_FLIGHT_SCHEMA = T.StructType(
     ]
 )
 
+# Flights of followed aircraft: each landed record has a key.
+LANDED_FLEET_SCHEMA = T.StructType([T.StructField("record_id", T.LongType(), True), *LANDED_FLIGHT_SCHEMA.fields])
+
 WEATHER_DAILY_SCHEMA = T.StructType(
     [
         T.StructField("Year", T.IntegerType(), True),

@@ -34,11 +34,11 @@ def check_flight_layout(df: DataFrame, source: str = "") -> None:
     check_flight_columns(df.columns, source)
 
 
-def check_flight_columns(columns: Iterable[str], source: str = "") -> None:
-    """Fail, naming ``source``, unless these are exactly the declared columns."""
+def check_flight_columns(columns: Iterable[str], source: str = "", declared: Iterable[str] = FLIGHT_COLUMNS) -> None:
+    """Fail, naming ``source``, unless these are exactly the ``declared`` columns."""
     have = list(columns)
-    missing = [c for c in FLIGHT_COLUMNS if c not in have]
-    extra = [c for c in have if c not in FLIGHT_COLUMNS]
+    missing = [c for c in declared if c not in have]
+    extra = [c for c in have if c not in declared]
     repeated = sorted({c for c in have if have.count(c) > 1})
     if missing or extra or repeated:
         raise FlightLayoutError(
@@ -81,11 +81,11 @@ def read_landed_flights(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def check_landed_files(spark: SparkSession, files: Iterable[str]) -> None:
+def check_landed_files(spark: SparkSession, files: Iterable[str], declared: Iterable[str] = FLIGHT_COLUMNS) -> None:
     """Fail if any of these Parquet files lacks, adds or renames a flight column.
     Without this, its values would silently be read as NULL."""
     for file, columns in part_columns(spark, files).items():
-        check_flight_columns(columns, file)
+        check_flight_columns(columns, file, declared)
 
 
 def read_flights(spark: SparkSession, tables_dir: str) -> DataFrame:

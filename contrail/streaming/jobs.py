@@ -8,7 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from contrail.functions.clock import hhmm_difference
 from contrail.functions.flags import is_completed
+from contrail.functions.numbers import whole_int
 from contrail.operators import cleaning
+from contrail.operators.trips import clock_minutes
 from contrail.operators.weather import join_origin_weather
 from contrail.sources.flights import check_landed_files, read_flight_table
 from contrail.streaming.sinks import read_running_aggregate, start_append, start_running_aggregate
@@ -16,6 +18,7 @@ from contrail.streaming.sinks import read_running_aggregate, start_append, start
 ROUTE_KEYS = ["Origin", "Dest"]
 DAY_KEYS = ["Origin", "Year", "Month", "DayofMonth"]
 WEATHER_KEYS = ["Weather"]
+AIRCRAFT_KEYS = ["TailNum"]
 
 
 def start_flight_ingest(typed_stream: DataFrame, table: str, checkpoint: str,
@@ -111,3 +114,28 @@ def read_origin_weather_impact(spark: SparkSession, path: str) -> DataFrame:
         F.when(F.col("etd_n") > 0, F.col("etd_sum").cast("double") / F.col("etd_n")).alias("ETDM"),
         F.col("Count").cast("bigint").alias("Count"),
     ).orderBy(F.desc_nulls_last("ETDM"), F.asc("Weather"))
+
+
+def start_aircraft_status(landed_stream: DataFrame, airports: DataFrame, path: str, checkpoint: str,
+                          available_now: bool = True, **options) -> StreamingQuery:
+    """Keep the latest landing of each known aircraft, in UTC.
+
+    The state holds one landing for each aircraft. A later one replaces it; a record that
+    arrives late, or again, doesn't.
+    """
+    offsets = airports.select(F.col("AirportCode").alias("Origin"), "utc_offset")
+    landings = cleaning.completed_flights(landed_stream).where("TailNum NOT IN ('0', '000000')").join(offsets, "Origin")
+    day = F.unix_date(F.make_date("Year", "Month", "DayofMonth")).cast("long")
+    minutes = (day * 1440 + clock_minutes(F.col("CRSDepTime")) - F.col("utc_offset")
+               + whole_int(F.col("DepDelay")) + whole_int(F.col("ActualElapsedTime")))
+    landing = F.struct(
+        F.timestamp_seconds(minutes * 60).alias("landed_at"), (-F.col("record_id")).alias("first_record"),  # of equally late ones
+        F.col("Dest").alias("Airport"), whole_int(F.col("ArrDelay")).alias("ArrDelay"))
+    return start_running_aggregate(landings.where(minutes.isNotNull()), AIRCRAFT_KEYS, [F.max(landing).alias("landing")],
+                                   path, checkpoint, available_now, **options)
+
+
+def read_aircraft_status(spark: SparkSession, path: str) -> DataFrame:
+    """``TailNum, Airport, landed_at, ArrDelay, record_id`` of each aircraft's latest landing."""
+    t = read_running_aggregate(spark, path, AIRCRAFT_KEYS)
+    return t.select("TailNum", "landing.Airport", "landing.landed_at", "landing.ArrDelay", (-F.col("landing.first_record")).alias("record_id"))
