@@ -70,12 +70,13 @@ def fold_errors(train: np.ndarray, test: np.ndarray, regression: LinearRegressio
     """Root mean squared error on ``test`` of each candidate fitted on ``train``. Both are
     summed products of 1, the label and the features."""
     mean, points = equal_moments(train)
-    rows = spark.createDataFrame([(float(p[0]), Vectors.dense(p[1:])) for p in points], ["label", "features"]).coalesce(1)
+    rows = spark.createDataFrame([(float(p[0]), Vectors.dense(p[1:])) for p in points], ["label", "features"]).coalesce(1).persist()
     errors = []
     for model in regression.fit(rows, candidates):
         weights = np.where(points[:, 1:].any(axis=0), model.coefficients.toArray(), 0)
         off = np.concatenate([[weights @ mean[1:] - mean[0] - model.intercept, 1], -weights])  # label minus prediction
         errors.append(float(np.sqrt(max(off @ test @ off / test[0, 0], 0))))
+    rows.unpersist()
     return errors
 
 
