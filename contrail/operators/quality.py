@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.functions.numbers import is_whole_number, whole_int
+from contrail.operators.records import group_records
 from contrail.schemas import CAUSES, CLOCK_COLUMNS, FLIGHT_COLUMNS
 
 _NON_NEGATIVE = ("ActualElapsedTime", "CRSElapsedTime", "AirTime", "TaxiIn", "TaxiOut", "Distance") + CAUSES
@@ -19,7 +20,7 @@ def deduplicate(df: DataFrame) -> DataFrame:
     aggregate, so even a record repeated millions of times moves as one row per
     partition.
     """
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return group_records(df, df.columns, F.count(F.lit(1)).alias("copies"))
 
 
 def _out_of_range(c: str, value: Column) -> Column:
