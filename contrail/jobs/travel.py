@@ -10,6 +10,7 @@ from contrail.functions.flags import is_completed
 from contrail.operators.consistency import with_reasons
 from contrail.operators.crowding import departure_crowding as crowding
 from contrail.operators.hubs import top_origins
+from contrail.operators.quality import deduplicate
 from contrail.operators.trips import earliest_arrivals as arrivals
 from contrail.schemas import FLIGHT_COLUMNS
 from contrail.session import run_dir
@@ -30,7 +31,7 @@ def earliest_arrivals(spark: SparkSession, tables_dir: str, start: str | None =
 def departure_crowding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Departure delay per airport and number of other departures planned within 30 minutes.
     Records that are equal as landed are one flight."""
-    return crowding(type_flights(read_flights(spark, tables_dir).distinct()))
+    return crowding(type_flights(deduplicate(read_flights(spark, tables_dir)).drop("copies")))
 
 
 DEPARTURE_CROWDING_SQL = """WITH f AS (

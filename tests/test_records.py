@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from contrail.jobs.flights import deduplicate_flights
+from contrail.jobs.travel import departure_crowding
 from contrail.operators.records import group_records
 
 
@@ -20,6 +22,7 @@ def test_records_are_grouped_like_their_columns(spark):
     assert found.count() == len(rows)
 
 
-def test_flights_are_shuffled_as_one_text(spark, small_dir):
-    plan = deduplicate_flights(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("job", [deduplicate_flights, departure_crowding])
+def test_flights_are_shuffled_as_one_text(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning(_record#" in plan
