@@ -6,7 +6,7 @@ per group of alike flights, condition and month, so no flight is paired with ano
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ALIKE = ["Origin", "Dest", "DayOfWeek", "hour"]
@@ -33,38 +33,34 @@ def matched_weather_effect(flights: DataFrame, conditions: DataFrame) -> DataFra
     ``std_error`` is the jackknife's over months: the effect is computed again without each
     month. It is null if that leaves no matched flight for some month.
     """
-    delays = flights.where("ArrDelay IS NOT NULL").groupBy(
-        "Origin", "Dest", "DayOfWeek", F.floor(F.col("CRSDepTime") / 100).alias("hour"), *MONTH, "DayofMonth").agg(
-        F.count("*").alias("n"), F.sum("ArrDelay").alias("total"))
-    days = delays.join(conditions.withColumnRenamed("AirportCode", "Origin"), ["Origin", *MONTH, "DayofMonth"])
+    month = (F.col("Year") * 12 + F.col("Month")).alias("month")
+    days = flights.where("ArrDelay IS NOT NULL").join(
+        conditions.withColumnRenamed("AirportCode", "Origin"), ["Origin", *MONTH, "DayofMonth"]).select(
+        "Origin", "Dest", "DayOfWeek", F.floor(F.col("CRSDepTime") / 100).alias("hour"), month, "conditions", "ArrDelay")
     # A null condition stands for all flights of a group.
     cells = days.withColumn("Weather", F.explode(F.array_append("conditions", F.lit(None).cast("string")))).groupBy(
-        *ALIKE, *MONTH, "Weather").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    # One row for each group: its months, and its conditions with their months. Bounded by the calendar.
-    entry = F.struct("Year", "Month", "n", "total")
-    by_weather = cells.groupBy(*ALIKE, "Weather").agg(
-        F.sum("n").alias("n"), F.sum("total").alias("total"), F.map_from_entries(F.collect_list(F.struct(F.struct(*MONTH), entry))).alias("months"))
-    all_flights = by_weather.where("Weather IS NULL").select(
-        *ALIKE, F.col("n").alias("all_n"), F.col("total").alias("all_total"), F.col("months").alias("all_months"))
-    groups = by_weather.where("Weather IS NOT NULL").join(all_flights, ALIKE)
-
+        *ALIKE, "month", "Weather").agg(F.count("*").alias("n"), F.sum("ArrDelay").alias("total"))
+    # From here on, the sums of a group stay together: for each condition its months, bounded
+    # by the calendar, beside those of all flights.
+    by_weather = cells.repartition(*ALIKE).groupBy(*ALIKE, "Weather").agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total"), F.collect_list(F.struct("month", "n", "total")).alias("months"))
+    every = F.first(F.when(F.col("Weather").isNull(), F.struct("n", "total", "months")), ignorenulls=True).over(Window.partitionBy(*ALIKE))
+    own = F.map_from_entries(F.transform("months", lambda m: F.struct(m["month"], F.struct(m["n"].alias("n"), m["total"].alias("total")))))
+    # A month changes a group's sums only if the group has flights in it. No month: nothing is left out.
+    nothing = F.struct(F.lit(None).cast("int").alias("month"), F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("total"))
+    parts = by_weather.withColumn("every", every).where("Weather IS NOT NULL").select(
+        "Weather", "n", "total", own.alias("own"), F.col("every.n").alias("all_n"), F.col("every.total").alias("all_total"),
+        F.explode(F.array_append("every.months", nothing)).alias("out"))
+    hits = lambda name: F.coalesce(F.try_element_at("own", F.col("out.month"))[name], F.lit(0))
     whole = _added(F.col("n"), F.col("total"), F.col("all_n"), F.col("all_total"))
-
-    def without(month: Column) -> Column:
-        own, every = F.try_element_at("months", month), F.element_at("all_months", month)
-        less = lambda column, part, name: F.col(column) - F.coalesce(part[name], F.lit(0))
-        return _added(less("n", own, "n"), less("total", own, "total"), less("all_n", every, "n"), less("all_total", every, "total"))
-
-    # A month changes a group's sums only if the group has flights in it.
-    changed = F.transform(F.map_keys("all_months"), lambda m: F.struct(m.alias("month"), without(m).alias("rest")))
-    parts = groups.select("Weather", "n", whole.alias("whole"), changed.alias("changed"))
-    totals = parts.groupBy("Weather").agg(
-        F.sum("n").alias("hit"), F.sum("whole.matched").alias("matched"), F.sum("whole.added").alias("added"))
-    change = parts.select("Weather", "whole", F.explode("changed").alias("c")).groupBy("Weather", "c.month").agg(
-        F.sum(F.col("c.rest.matched") - F.col("whole.matched")).alias("matched"),
-        F.sum(F.col("c.rest.added") - F.col("whole.added")).alias("added"))
-    n_months = F.lit(days.select(*MONTH).distinct().count())
-    changes = change.groupBy("Weather").agg(F.collect_list(F.struct("matched", "added")).alias("changes"))  # one item for a month
+    rest = _added(F.col("n") - hits("n"), F.col("total") - hits("total"), F.col("all_n") - F.col("out.n"), F.col("all_total") - F.col("out.total"))
+    change = lambda name: F.sum(rest[name] - F.when(F.col("out.month").isNull(), 0).otherwise(whole[name])).alias(name)
+    sums = parts.groupBy("Weather", F.col("out.month").alias("month")).agg(F.sum("n").alias("n"), change("matched"), change("added"))
+    total = lambda name: F.sum(F.when(F.col("month").isNull(), F.col(name)))
+    totals = sums.groupBy("Weather").agg(
+        total("n").alias("hit"), total("matched").alias("matched"), total("added").alias("added"),
+        F.collect_list(F.when(F.col("month").isNotNull(), F.struct("matched", "added"))).alias("changes"))  # one item for a month
+    n_months = F.lit(days.select("month").distinct().count())
     effect = F.col("added") / F.col("matched")
     left = F.transform("changes", lambda c: F.try_divide(F.col("added") + c["added"], F.col("matched") + c["matched"]))
     # Months without any flight of a condition's groups leave its effect as it is.
@@ -72,7 +68,7 @@ def matched_weather_effect(flights: DataFrame, conditions: DataFrame) -> DataFra
     mean = lambda values: F.aggregate(values, F.lit(0.0), lambda total, x: total + x) / n_months
     spread = F.aggregate("estimates", F.lit(0.0), lambda total, x: total + (x - F.col("mean")) * (x - F.col("mean")))
     return (
-        totals.where("matched > 0").join(changes, "Weather")
+        totals.where("matched > 0")
         .select("Weather", "hit", "matched", effect.alias("effect"), left.alias("estimates"))
         .withColumn("estimates", estimates).withColumn("mean", mean(F.col("estimates")))
         .select("Weather", "hit", "matched", "effect",

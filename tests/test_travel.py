@@ -99,6 +99,12 @@ def test_a_planted_weather_effect_is_found(spark):
     assert tuple(results[0])[1:] == pytest.approx(tuple(results[1])[1:])
 
 
+def test_flights_are_read_once_for_a_weather_effect(spark):
+    flights = spark.range(9).selectExpr("2005 AS Year", "1 AS Month", "1 AS DayofMonth", "1 AS DayOfWeek", "'AAA' AS Origin", "'BBB' AS Dest", "900 AS CRSDepTime", "5 AS ArrDelay")
+    conditions = spark.createDataFrame([(2005, 1, 1, "AAA", ["Rain"])], "Year int, Month int, DayofMonth int, AirportCode string, conditions array<string>")
+    assert matched_weather_effect(flights, conditions)._jdf.queryExecution().executedPlan().toString().count("Range (") == 1
+
+
 def test_corrections_change_the_stored_table(spark, small_dir, scratch):
     flights = read_flights(spark, small_dir)
     deliver_flights(flights, scratch)
