@@ -13,8 +13,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
-from contrail.operators.deltas import ROUTE_MONTH, amended_sums, delivery_changes, route_month_sums
+from contrail.operators.deltas import ROUTE_MONTH, amended_sums, compared_records, route_month_sums
 from contrail.schemas import FLIGHT_COLUMNS, TYPED_FLIGHT_SCHEMA
 from contrail.sources.flights import check_flight_layout, read_flight_table, type_flights, typed_columns, write_flight_table
 from contrail.sources.tables import newest_version, next_version
@@ -72,21 +73,25 @@ def correct_flights(stored: DataFrame, corrected: DataFrame, target: str) -> Dat
 
     The changes are kept in the table's ``changes`` folder. Only years with changes are
     written again, and their summary comes from the stored one and the changes, not from
-    the flights. Equal deliveries write nothing but an empty list of changes.
+    the flights. Equal deliveries write nothing but an empty list of changes. Both are
+    compared once: what is written comes from the kept comparison.
     """
     spark, folder = stored.sparkSession, uuid.uuid4().hex
     for landed in (stored, corrected):
         check_flight_layout(landed)
         _refuse_yearless(type_flights(landed))
     columns = [F.col(c) for c in FLIGHT_COLUMNS]
-    delivery_changes(stored.select(*columns), corrected.select(*columns)).write.parquet(f"{target}/changes/{folder}")
+    compared = compared_records(stored.select(*columns), corrected.select(*columns)).persist(StorageLevel.DISK_ONLY)
+    compared.where("change <> 0").drop("copies").write.parquet(f"{target}/changes/{folder}")
     changes = spark.read.parquet(f"{target}/changes/{folder}")
     years = [r["Year"] for r in changes.select("Year").distinct().collect()]  # a year is a few bytes
     if years:
-        write_flight_table(type_flights(corrected.where(F.col("Year").isin(years))), f"{target}/flights/{folder}")
+        copies = compared.where(F.col("Year").isin(years) & (F.col("copies") > 0)).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        write_flight_table(type_flights(copies.select(*columns)), f"{target}/flights/{folder}")
         typed = changes.select("change", *(c.alias(n) for n, c in typed_columns(changes).items()))
         amended_sums(_stored_sums(spark, target).where(F.col("Year").isin(years)), typed).write.parquet(f"{target}/summary/{folder}")
         _publish(spark, target, folder, years)
+    compared.unpersist()
     return changes
 
 

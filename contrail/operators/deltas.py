@@ -13,15 +13,20 @@ ROUTE_MONTH = ["Year", "Month", "Origin", "Dest"]
 ROUTE_SUMS = ["flights", "completed", "arrived", "arrdelay_sum"]
 
 
-def delivery_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The distinct records whose number of copies differs, with all columns of ``stored``
-    and ``change``: copies delivered minus copies stored. Missing values are equal.
+def compared_records(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The distinct records of both, with all columns of ``stored``, ``change``: copies
+    delivered minus copies stored, and ``copies``, those delivered. Missing values are equal.
 
     Copies are summed before they are shuffled, so a record that fills a third of a
-    delivery is as cheap as any other.
+    delivery is as cheap as any other. Deliveries that are dealt out alike aren't shuffled.
     """
-    both = stored.withColumn("change", F.lit(-1)).unionByName(delivered.withColumn("change", F.lit(1)))
-    return both.groupBy(*stored.columns).agg(F.sum("change").alias("change")).where("change <> 0")
+    sides = [side.withColumns({"change": F.lit(sign), "copies": F.lit(copies)}) for side, sign, copies in ((stored, -1, 0), (delivered, 1, 1))]
+    return sides[0].unionByName(sides[1]).groupBy(*stored.columns).agg(F.sum("change").alias("change"), F.sum("copies").alias("copies"))
+
+
+def delivery_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The records of :func:`compared_records` whose number of copies differs, with ``change``."""
+    return compared_records(stored, delivered).where("change <> 0").drop("copies")
 
 
 def route_month_sums(flights: DataFrame, copies: Column | int = 1) -> DataFrame:

@@ -117,3 +117,12 @@ def test_corrections_change_the_stored_table(spark, small_dir, scratch):
     assert signed(delivery_changes(corrected, flights), -1) == signed(changes, 1)
     assert correct_flights(corrected, corrected.repartition(3), scratch).count() == 0
     assert _rows(stored_flights(spark, scratch)) == _rows(type_flights(corrected))
+
+
+def test_a_correction_is_read_once(spark, small_dir, scratch):
+    flights = read_flights(spark, small_dir).where("Year = 2005")
+    deliver_flights(flights, scratch)
+    # Each reading gives other aircraft, so a second one wouldn't fit the changes.
+    changes = correct_flights(flights, flights.limit(50).withColumn("TailNum", F.expr("uuid()")), scratch)
+    added = {r["TailNum"] for r in changes.where("change > 0").collect()}
+    assert len(added) == 50 and added == {r["TailNum"] for r in stored_flights(spark, scratch).collect()}
