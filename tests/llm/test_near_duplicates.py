@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from contrail.llm import near_duplicates
@@ -50,6 +51,18 @@ def test_groups_match_a_comparison_of_all_pairs(spark, monkeypatch, block):
         assert got == by_comparing_all(texts, width, percent)
 
 
+def test_many_compared_documents_are_joined_by_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FEW_IDS", 0)
+    texts = made_up_texts()
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(documents(spark, texts)).collect()}
+    assert got == by_comparing_all(texts, 5, 80)
+
+
+def test_sketches_are_small():
+    for size in (100, 1000, 5000):
+        assert 8 * len(near_duplicates.bit_sketch(np.arange(size, dtype=np.uint64))) <= max(128, 2 * size)
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = documents(spark, {1: "a b c d e f", 2: "A b c d e f", 3: "quite another text it is", 4: None, 5: None})
     kept = first_of_each_group(docs.union(docs.where("doc_id = 3")))
