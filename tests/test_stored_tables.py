@@ -7,12 +7,14 @@ import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from contrail.functions.dates import date_text_day, date_text_month, date_text_weekday
 from contrail.functions.numbers import whole_int
 from contrail.jobs import fleet, ingest, pages, reports, streams
 from contrail.sources.flights import FlightLayoutError, read_flights, read_flights_csv
+from contrail.sources import tables
 from contrail.sources.weather import read_weather_folder
 from tests.compare import assert_matches_sql
 
@@ -111,3 +113,26 @@ def test_fleet_jobs_match_sql(spark, small_dir, odd_dir):
         assert_matches_sql(fleet.split_keyed_flights(spark, folder), folder, fleet.SPLIT_KEYED_FLIGHTS_SQL)
         assert_matches_sql(fleet.aircraft_turnaround(spark, folder), folder, fleet.AIRCRAFT_TURNAROUND_SQL)
         assert_matches_sql(fleet.delay_chains(spark, folder), folder, fleet.DELAY_CHAINS_SQL)
+
+
+@pytest.mark.parametrize("job", [ingest.ingest_flight_files])
+def test_flights_are_written_as_they_come(spark, small_dir, monkeypatch, job):
+    """They aren't sorted by folder first, which takes memory for all rows of a task."""
+    open_files, save = [], DataFrameWriter.save
+
+    def noted(writer, *args, **kwargs):
+        open_files.append(int(writer._spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return save(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noted)
+    assert job(spark, small_dir).count() > 0
+    assert open_files and min(open_files) >= 6
+
+
+def test_more_folders_than_open_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "OPEN_PARTITIONS", 2)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    tables.write_partitioned(spark.range(1000, numPartitions=2).selectExpr("id", "id % 7 AS part"), f"{scratch}/t", ["part"])
+    found = spark.read.parquet(f"{scratch}/t")
+    assert sorted(map(tuple, found.select("id", "part").collect())) == [(i, i % 7) for i in range(1000)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
