@@ -15,7 +15,7 @@ from contrail.operators.trips import earliest_arrivals as arrivals
 from contrail.schemas import FLIGHT_COLUMNS
 from contrail.session import run_dir
 from contrail.sources.flights import read_flights, read_typed_flights, type_flights
-from contrail.sources.tables import read_table
+from contrail.sources.tables import read_table, write_partitioned
 
 
 def earliest_arrivals(spark: SparkSession, tables_dir: str, start: str | None = None) -> DataFrame:
@@ -52,8 +52,8 @@ def quarantine_flights(spark: SparkSession, tables_dir: str, target: str | None
     together, both are the landed flights. Returns the former.
     """
     base, flights = target or run_dir(spark, "consistent_flights"), with_reasons(read_flights(spark, tables_dir))
-    flights.withColumn("part", F.when(F.size("reasons") > 0, "quarantine").otherwise("consistent")).write.partitionBy("part").mode(
-        "overwrite").option("partitionOverwriteMode", "static").parquet(base)
+    part = F.when(F.size("reasons") > 0, "quarantine").otherwise("consistent")
+    write_partitioned(flights.withColumn("part", part), base, ["part"], overwrite="static")
     return spark.read.schema(flights.schema).parquet(f"{base}/part=quarantine").select(*FLIGHT_COLUMNS, "reasons")
 
 

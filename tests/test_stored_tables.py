@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.dates import date_text_day, date_text_month, date_text_weekday
 from contrail.functions.numbers import whole_int
-from contrail.jobs import fleet, ingest, pages, reports, streams
+from contrail.jobs import fleet, ingest, pages, reports, streams, travel
 from contrail.sources.flights import FlightLayoutError, read_flights, read_flights_csv
 from contrail.sources import tables
 from contrail.sources.weather import read_weather_folder
@@ -115,7 +115,7 @@ def test_fleet_jobs_match_sql(spark, small_dir, odd_dir):
         assert_matches_sql(fleet.delay_chains(spark, folder), folder, fleet.DELAY_CHAINS_SQL)
 
 
-@pytest.mark.parametrize("job", [ingest.ingest_flight_files])
+@pytest.mark.parametrize("job", [ingest.ingest_flight_files, travel.quarantine_flights])
 def test_flights_are_written_as_they_come(spark, small_dir, monkeypatch, job):
     """They aren't sorted by folder first, which takes memory for all rows of a task."""
     open_files, save = [], DataFrameWriter.save
