@@ -55,6 +55,16 @@ def test_earliest_arrivals_equal_a_plain_search(spark, request, which):
     assert earliest_arrivals(flights, airports, "nowhere").count() == 0
 
 
+def test_trips_are_found_in_one_pass(spark, small_dir):
+    """Nothing runs before the result is read, however many flights a trip has."""
+    flights, airports = read_typed_flights(spark, small_dir), read_table(spark, small_dir, "airports")
+    spark.sparkContext.setJobGroup("trips", "trips")
+    earliest_arrivals(flights, airports, "ATL")
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("trips")
+    with pytest.raises(ValueError):
+        earliest_arrivals(flights, airports, "ATL", change=-1)
+
+
 @FOLDERS
 def test_jobs_match_sql(spark, request, which):
     tables_dir = request.getfixturevalue(which)
