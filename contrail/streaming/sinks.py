@@ -18,14 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from contrail.sources.tables import write_partitioned
+
 
 def start_append(stream: DataFrame, path: str, checkpoint: str, partition_by: list[str],
                  available_now: bool = True, check: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> StreamingQuery:
     """Append every row of ``stream`` to a Parquet folder exactly once. ``check`` sees
     each micro-batch first and may fail it or change its columns."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        (check(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", *partition_by).parquet(path))
+        write_partitioned(check(batch).withColumn("batch_id", F.lit(batch_id)), path, ["batch_id", *partition_by])
 
     writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

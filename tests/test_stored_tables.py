@@ -115,7 +115,7 @@ def test_fleet_jobs_match_sql(spark, small_dir, odd_dir):
         assert_matches_sql(fleet.delay_chains(spark, folder), folder, fleet.DELAY_CHAINS_SQL)
 
 
-@pytest.mark.parametrize("job", [ingest.ingest_flight_files, travel.quarantine_flights])
+@pytest.mark.parametrize("job", [ingest.ingest_flight_files, travel.quarantine_flights, streams.streaming_flight_ingest])
 def test_flights_are_written_as_they_come(spark, small_dir, monkeypatch, job):
     """They aren't sorted by folder first, which takes memory for all rows of a task."""
     open_files, save = [], DataFrameWriter.save
