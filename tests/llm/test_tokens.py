@@ -3,12 +3,14 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from contrail.llm.arrow_text import slices
 from contrail.llm.packing import fix_dominating, pack_documents, plan_sequences
 from contrail.llm.token_counts import apply_edits, index_tokens
 from contrail.llm.token_shards import WaveletMatrix, document_digests, find_token, read_token_shards, write_token_shards
@@ -131,3 +133,18 @@ def test_edited_counts_equal_counting_the_new_texts(spark):
         assert sum(r.leaf_chars) == len(r.text or "") and r.tree[1] == r.n_tokens
     one = spark.createDataFrame([(1, TEXTS[6], [(5000, 3, "x")])], f"doc_id long, text string, edits {schema}")
     assert apply_edits(index_tokens(one)).first().n_chars_encoded < 1000
+
+
+def test_punctuation_after_a_word_does_not_make_it_a_new_one():
+    encoder, texts = Encoder(read_tokenizer()), ["a stem stem. stem, stem!? stem) stem\"", "b's stem's. 9th.. — —. é. x_ ..."]
+    ids, counts = encoder.encode(pa.array(texts), 2)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == whole(texts)
+    assert encoder.known.to_pylist().count("stem") == 1 and not {"stem.", "stem,", "9th.."} & set(encoder.known.to_pylist())
+
+
+def test_memory_is_given_back_after_each_batch(monkeypatch):
+    released = []
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: released.append(1)))
+    batch = pa.RecordBatch.from_pydict({"text": ["a" * 10] * 4})
+    assert [b.num_rows for b in slices(iter([batch, batch]), "text", 25)] == [2, 2, 2, 2]
+    assert len(released) == 2
