@@ -20,6 +20,8 @@ from contrail.schemas import FLIGHT_COLUMNS, TYPED_FLIGHT_SCHEMA
 from contrail.sources.flights import check_flight_layout, read_flight_table, type_flights, typed_columns, write_flight_table
 from contrail.sources.tables import newest_version, next_version
 
+#: Flights that one task sums up, on average: each can be the only one of its route and month.
+ROWS_SUMMED = 250_000
 YEARS_SCHEMA = "Year int, folder string"
 SUMS_SCHEMA = "Year int, Month int, Origin string, Dest string, flights bigint, completed bigint, arrived bigint, arrdelay_sum bigint"
 
@@ -62,7 +64,9 @@ def deliver_flights(landed: DataFrame, target: str) -> None:
     write_flight_table(flights, f"{target}/flights/{folder}")
     # Read by the year folders just written: no files, no years.
     flights = read_flight_table(spark, f"{target}/flights/{folder}")
-    route_month_sums(flights).write.parquet(f"{target}/summary/{folder}")
+    # Dealt out by what they are summed by, so a task's groups don't grow with the delivery.
+    dealt = flights.select(*ROUTE_MONTH, "Cancelled", "Diverted", "ArrDelay").repartition(-(-flights.count() // ROWS_SUMMED) or 1, *ROUTE_MONTH)
+    route_month_sums(dealt).write.parquet(f"{target}/summary/{folder}")
     delivered = spark.read.schema(SUMS_SCHEMA).parquet(f"{target}/summary/{folder}").select("Year").distinct().collect()
     _publish(spark, target, folder, [r["Year"] for r in delivered])
 

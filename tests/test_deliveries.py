@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
+from contrail.jobs import deliveries
 from contrail.jobs.deliveries import deliver_flights, stored_flights, stored_route_summary, summarise_routes
 from contrail.jobs.pages import read_daily_table, upsert_into
 from contrail.operators.weather import raw_daily_candidates
@@ -40,6 +42,14 @@ def test_deliveries_replace_whole_years(spark, small_dir, scratch):
     assert _rows(stored_flights(spark, scratch)) == expected
 
 
+def test_a_large_delivery_is_summed_in_small_shares(spark, small_dir, scratch, monkeypatch):
+    flights = read_flights(spark, small_dir)
+    monkeypatch.setattr(deliveries, "ROWS_SUMMED", 1000, raising=False)
+    deliver_flights(flights, scratch)
+    assert len(glob.glob(f"{scratch}/summary/*/part-*")) >= flights.count() // 2000 > 0
+    assert _rows(stored_route_summary(spark, scratch)) == _rows(summarise_routes(type_flights(flights)))
+
+
 def test_old_versions_can_be_deleted(spark, small_dir, scratch):
     flights = read_flights(spark, small_dir)
     for year in (2004, 2005, 2006):
